@@ -11,10 +11,12 @@ folders with ``plans.ingest.ingest_folder``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ridelake.plans import ingest, kpis, models
+from ridelake import functions, operators
+from ridelake.plans import analytics, approx, ingest, kpis, models, quality, reports
 from ridelake.session import use_utc
-from ridelake.sources import exports
+from ridelake.sources import create_view, exports
 
 
 def raw_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,3 +60,315 @@ def daily_kpis_by_city(spark: SparkSession, folder: str) -> DataFrame:
 def daily_kpis_blank_as_null(spark: SparkSession, folder: str) -> DataFrame:
     """Daily KPIs where blank phones and driver ids are not counted."""
     return kpis.daily_kpis(order_fact(spark, folder), blank_as_null=True)
+
+
+def _fact_d(spark: SparkSession, folder: str) -> DataFrame:
+    return order_fact_deduped(spark, folder)
+
+
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return exports.ride_orders(spark, folder)
+
+
+def _attribute_lines(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return exports.order_attributes(spark, folder)
+
+
+# --- staged views ------------------------------------------------------------
+
+
+def staged_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The staged orders view (times parsed) over the raw orders."""
+    return create_view(models.staged_orders(raw_orders(spark, folder)), "staged_orders")
+
+
+def staged_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    """The staged attributes view: one best attribute row per order."""
+    return create_view(models.staged_attributes(raw_attributes(spark, folder)), "staged_attributes")
+
+
+def rank_within_key(spark: SparkSession, folder: str) -> DataFrame:
+    return models.ranked_attributes(raw_attributes(spark, folder))
+
+
+def top_row_per_key(spark: SparkSession, folder: str) -> DataFrame:
+    """One raw attribute line per raw order number: greatest cancel reason,
+    ties to the latest export line."""
+    return operators.top_row_per_key(
+        _attribute_lines(spark, folder), ["order_id"], ["cancel_reason", "source_file", "source_row"]
+    )
+
+
+def dedupe_keep_first(spark: SparkSession, folder: str) -> DataFrame:
+    return operators.keep_first(_lines(spark, folder), ["order_id"], ["source_file", "source_row"])
+
+
+def dedupe_full_row(spark: SparkSession, folder: str) -> DataFrame:
+    data = _attribute_lines(spark, folder).drop("order_id", "source_file", "source_row", "exported_at")
+    return operators.drop_full_duplicates(data)
+
+
+# --- scalar cleaning on every line ---------------------------------------------
+
+
+def clean_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    return _lines(spark, folder).select(
+        "source_file",
+        "source_row",
+        F.col("total_fee_display").alias("fee_text"),
+        functions.clean_amount("total_fee_display").alias("fee"),
+        F.col("total_pay_display").alias("pay_text"),
+        functions.clean_amount("total_pay_display").alias("pay"),
+    )
+
+
+def clean_text(spark: SparkSession, folder: str) -> DataFrame:
+    cols = ["order_id", "sap_id", "status", "pickup_city", "payment_method"]
+    return _lines(spark, folder).select(
+        "source_file", "source_row", *[functions.clean_text(c).alias(c) for c in cols]
+    )
+
+
+def parse_timestamps(spark: SparkSession, folder: str) -> DataFrame:
+    out = _lines(spark, folder).select(
+        "source_file",
+        "source_row",
+        functions.parse_raw_time("create_time").alias("created_at"),
+        functions.parse_raw_time("order_time").alias("ordered_at"),
+        functions.parse_raw_time("completed_time").alias("completed_at"),
+    )
+    return out.withColumn("order_date", F.to_date("created_at"))
+
+
+def canonicalize_region(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.canonicalize_region(raw_orders(spark, folder))
+
+
+def region_filter(spark: SparkSession, folder: str) -> DataFrame:
+    return _lines(spark, folder).where(functions.in_region("pickup_city")).select(
+        "source_file", "source_row", "pickup_city"
+    )
+
+
+def equality_filter(spark: SparkSession, folder: str) -> DataFrame:
+    return _lines(spark, folder).where(F.col("status") == "COMPLETED").select("source_file", "source_row", "status")
+
+
+def enrich_left_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw order line left-joined to all raw attribute lines of the same
+    raw order number (NULL matches nothing)."""
+    o = _lines(spark, folder).select(
+        "order_id", F.col("source_file").alias("o_source_file"), F.col("source_row").alias("o_source_row")
+    )
+    a = _attribute_lines(spark, folder).select(
+        "order_id",
+        F.col("source_file").alias("a_source_file"),
+        F.col("source_row").alias("a_source_row"),
+        "platform",
+    )
+    return o.join(a, "order_id", "left").select("o_source_file", "o_source_row", "a_source_file", "a_source_row", "platform")
+
+
+def union_all(spark: SparkSession, folder: str) -> DataFrame:
+    o = _lines(spark, folder).select("order_id", F.lit("orders").alias("origin"))
+    a = _attribute_lines(spark, folder).select("order_id", F.lit("attributes").alias("origin"))
+    return o.unionAll(a)
+
+
+# --- KPI families ----------------------------------------------------------------
+
+
+def kpi_order_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.kpi_order_counts(_fact_d(spark, folder))
+
+
+def kpi_status_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.kpi_status_rates(_fact_d(spark, folder))
+
+
+def kpi_unique_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.kpi_unique_customers(_fact_d(spark, folder))
+
+
+def kpi_gmv(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.kpi_gmv(order_fact(spark, folder), _fact_d(spark, folder))
+
+
+def kpi_trips_per_driver(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.kpi_trips_per_driver(_fact_d(spark, folder))
+
+
+def kpi_aov(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.kpi_aov(order_fact(spark, folder))
+
+
+def compact_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.compact_amounts(daily_kpis_deduped(spark, folder))
+
+
+def revenue_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.revenue_summary(_fact_d(spark, folder))
+
+
+def ucr_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.ucr_rate(_fact_d(spark, folder))
+
+
+def cancel_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.cancel_reasons(_fact_d(spark, folder))
+
+
+def payment_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.payment_mix(_fact_d(spark, folder))
+
+
+def platform_share(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.platform_share(_fact_d(spark, folder))
+
+
+def cancel_by_party_hour(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.cancel_by_party_hour(_fact_d(spark, folder))
+
+
+def gmv_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.gmv_by_hour(_fact_d(spark, folder))
+
+
+def hourly_demand_grid(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.hourly_demand_grid(_fact_d(spark, folder))
+
+
+def shift_allocation(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.shift_allocation(_fact_d(spark, folder), exports.shifts(spark, folder))
+
+
+def sliced_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.sliced_kpis(_fact_d(spark, folder))
+
+
+def period_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.period_kpis(_fact_d(spark, folder))
+
+
+def kpi_grouping_sets(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.kpi_grouping_sets(_fact_d(spark, folder))
+
+
+def peak_hour_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.peak_hour_per_day(_fact_d(spark, folder))
+
+
+def kpi_day_over_day(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.kpi_day_over_day(daily_kpis_deduped(spark, folder))
+
+
+def driver_daily_performance(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.driver_daily_performance(_fact_d(spark, folder))
+
+
+def top_drivers_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.top_drivers_monthly(_fact_d(spark, folder))
+
+
+def trips_per_driver_day(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.trips_per_driver_day(_fact_d(spark, folder))
+
+
+def driver_work_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.driver_work_sessions(_fact_d(spark, folder))
+
+
+def customer_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.customer_summary(_fact_d(spark, folder))
+
+
+def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.customer_cohorts(_fact_d(spark, folder))
+
+
+def discount_tip_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.discount_tip_summary(_fact_d(spark, folder))
+
+
+def trip_duration_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.trip_duration_stats(_fact_d(spark, folder))
+
+
+def compact_kpi_report(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.compact_kpi_report(_fact_d(spark, folder))
+
+
+def store_performance(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.store_performance(raw_orders(spark, folder))
+
+
+# --- data quality -------------------------------------------------------------------
+
+
+def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_unique(_lines(spark, folder))
+
+
+def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_not_null(_lines(spark, folder))
+
+
+def data_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.data_quality_summary(
+        {"ride_orders": _lines(spark, folder), "order_attributes": _attribute_lines(spark, folder)}
+    )
+
+
+def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.late_arrivals(_lines(spark, folder))
+
+
+def conflicting_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.conflicting_duplicates(_lines(spark, folder))
+
+
+def orphan_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.orphan_attributes(_lines(spark, folder), _attribute_lines(spark, folder))
+
+
+def orders_missing_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.orders_missing_attributes(raw_orders(spark, folder), raw_attributes(spark, folder))
+
+
+def region_alias_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.region_alias_audit(_lines(spark, folder))
+
+
+# --- approximate, sampled and model-based ----------------------------------------------
+
+
+def approx_daily_unique_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_daily_unique_customers(_fact_d(spark, folder))
+
+
+def approx_fee_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_fee_quantiles(_fact_d(spark, folder))
+
+
+def approx_top_pickup_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_top_pickup_addresses(raw_orders(spark, folder))
+
+
+def sampled_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.sampled_orders(_fact_d(spark, folder))
+
+
+def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.customer_segments(_fact_d(spark, folder))
+
+
+def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly requests per service forecast from the raw orders of every city."""
+    orders = models.with_parsed_times(raw_orders(spark, folder))
+    return analytics.demand_forecast(orders)
+
+
+def cancel_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.cancel_risk_model(_fact_d(spark, folder))

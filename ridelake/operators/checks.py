@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,12 +19,12 @@ def duplicate_values(df: DataFrame, column: str, count_name: str = "lines") -> D
 
 
 def null_rows(df: DataFrame, columns: Sequence[str], carry: Sequence[str]) -> DataFrame:
-    """One row per (column, row) where that column is NULL.
+    """One row per (column, row) where that column is NULL, in one scan.
 
     ``carry`` columns identify the offending row. Empty strings are not NULL.
     """
-    parts = [
-        df.where(F.col(c).isNull()).select(F.lit(c).alias("column_name"), *[F.col(k) for k in carry])
-        for c in columns
-    ]
-    return reduce(DataFrame.unionAll, parts)
+    missing = F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in columns])
+    return (
+        df.select(F.explode(missing).alias("column_name"), *[F.col(k) for k in carry])
+        .where(F.col("column_name").isNotNull())
+    )
