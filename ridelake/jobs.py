@@ -2,7 +2,8 @@
 
 Each function takes a ``SparkSession`` and the folder holding the export
 tables (``ride_orders``, ``order_attributes``, ``shifts``) and returns the
-job's result as a lazy DataFrame. The loaders read the landed export lines,
+job's result as a DataFrame. Jobs that write tables put them in a fresh
+folder under the cluster's shared folder (``spark.checkpoint.dir``). The loaders read the landed export lines,
 which hold exactly the text of the CSV export files together with each line's
 file name and position, so they give the same tables as loading the CSV
 folders with ``plans.ingest.ingest_folder``.
@@ -14,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake import functions, operators
-from ridelake.plans import analytics, approx, ingest, kpis, models, quality, reports
-from ridelake.session import use_utc
-from ridelake.sources import create_view, exports
+from ridelake.plans import analytics, approx, ingest, kpis, loads, models, quality, reports
+from ridelake.session import run_dir, use_utc
+from ridelake.sources import create_view, exports, write_table
+from ridelake.specs import ORDERS
 
 
 def raw_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -372,3 +374,43 @@ def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def cancel_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.cancel_risk_model(_fact_d(spark, folder))
+
+
+# --- table-writing jobs (tables go to a fresh folder under the shared folder) ----------
+
+
+def jsonl_handoff(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw orders handed over as JSON Lines and read back with the schema."""
+    path = run_dir(spark, "jsonl-handoff")
+    return loads.json_lines_handoff(raw_orders(spark, folder), path)
+
+
+def materialize_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed orders as a view over the raw orders table."""
+    root = run_dir(spark, "materialize-view")
+    write_table(raw_orders(spark, folder), root, ORDERS.name)
+    return loads.completed_orders_view(spark, root)
+
+
+def load_overwrite_append(spark: SparkSession, folder: str) -> DataFrame:
+    return loads.load_file_by_file(_lines(spark, folder), run_dir(spark, "file-by-file"))
+
+
+def upsert_orders_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """Current orders keyed by cleaned order number, latest export winning."""
+    merged = loads.merge_latest_orders(None, _lines(spark, folder))
+    table = loads.merge_into_table(run_dir(spark, "orders-current"), "orders_current", merged)
+    return table.select(*ORDERS.columns, "exported_at")
+
+
+def upsert_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    merged = loads.merge_best_attributes(None, _attribute_lines(spark, folder))
+    return loads.merge_into_table(run_dir(spark, "attributes-current"), "attributes_current", merged)
+
+
+def partitioned_fact_write(spark: SparkSession, folder: str) -> DataFrame:
+    return loads.write_fact_by_date(_fact_d(spark, folder), run_dir(spark, "fact-by-date"))
+
+
+def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return loads.load_with_quarantine(_lines(spark, folder), run_dir(spark, "validated-load"))
