@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 from ridelake.plans.kpis import is_cancelled, is_done, money_sum
 from ridelake.plans.models import with_order_date
 
-DONE = is_done()
-CANCELLED = is_cancelled()
 
 
 # --- customer segments -----------------------------------------------------------
@@ -31,11 +29,11 @@ def customer_features(fact: DataFrame) -> DataFrame:
     rows = with_order_date(fact.where(phone.isNotNull() & (phone != "")))
     per = rows.groupBy("customer_phone_number").agg(
         F.count_distinct("order_id").alias("requests"),
-        F.count_distinct(F.when(DONE, F.col("order_id"))).alias("completed_trips"),
-        F.count_distinct(F.when(CANCELLED, F.col("order_id"))).alias("cancelled_orders"),
-        money_sum(F.when(DONE, F.col("gmv_raw"))).alias("completed_gmv"),
+        F.count_distinct(F.when(is_done(), F.col("order_id"))).alias("completed_trips"),
+        F.count_distinct(F.when(is_cancelled(), F.col("order_id"))).alias("cancelled_orders"),
+        money_sum(F.when(is_done(), F.col("gmv_raw"))).alias("completed_gmv"),
         F.count_distinct("service_name").alias("services"),
-        F.count_distinct(F.when(DONE, F.col("order_date"))).alias("active_days"),
+        F.count_distinct(F.when(is_done(), F.col("order_date"))).alias("active_days"),
         F.max("order_date").alias("last_order_date"),
     )
     # the end of the data is one scalar, read once
@@ -173,7 +171,7 @@ def cancel_risk_training_rows(fact: DataFrame) -> DataFrame:
         F.hour("created_at").alias("hour"),
         category("platform"),
         category("payment_method"),
-        CANCELLED.cast("double").alias("label"),
+        is_cancelled().cast("double").alias("label"),
     )
 
 

@@ -19,8 +19,6 @@ from ridelake.plans.kpis import is_cancelled, is_done, money_sum, ratio
 from ridelake.plans.models import with_order_date
 from ridelake.specs import MONEY
 
-DONE = is_done()
-CANCELLED = is_cancelled()
 
 
 def _distinct(c: Column | str) -> Column:
@@ -70,7 +68,7 @@ def kpi_order_counts(fact: DataFrame) -> DataFrame:
         .groupBy(*DATE_SERVICE)
         .agg(
             _distinct("order_id").cast("long").alias("total_requests"),
-            _distinct(F.when(DONE, F.col("order_id"))).cast("long").alias("total_completed_trips"),
+            _distinct(F.when(is_done(), F.col("order_id"))).cast("long").alias("total_completed_trips"),
         )
     )
 
@@ -78,8 +76,8 @@ def kpi_order_counts(fact: DataFrame) -> DataFrame:
 def kpi_status_rates(fact: DataFrame) -> DataFrame:
     agg = _dated(fact).groupBy(*DATE_SERVICE).agg(
         _distinct("order_id").alias("_n"),
-        _distinct(F.when(DONE, F.col("order_id"))).alias("_done"),
-        _distinct(F.when(CANCELLED, F.col("order_id"))).alias("_cancelled"),
+        _distinct(F.when(is_done(), F.col("order_id"))).alias("_done"),
+        _distinct(F.when(is_cancelled(), F.col("order_id"))).alias("_cancelled"),
     )
     return agg.select(
         *DATE_SERVICE,
@@ -92,7 +90,7 @@ def kpi_unique_customers(fact: DataFrame) -> DataFrame:
     return (
         _dated(fact)
         .groupBy(*DATE_SERVICE)
-        .agg(_distinct(F.when(DONE, F.col("customer_phone_number"))).cast("long").alias("unique_completed_requests"))
+        .agg(_distinct(F.when(is_done(), F.col("customer_phone_number"))).cast("long").alias("unique_completed_requests"))
     )
 
 
@@ -110,8 +108,8 @@ def kpi_gmv(fact: DataFrame, fact_deduped: DataFrame) -> DataFrame:
 
 def kpi_trips_per_driver(fact: DataFrame) -> DataFrame:
     agg = _dated(fact).groupBy(*DATE_SERVICE).agg(
-        _distinct(F.when(DONE, F.col("order_id"))).alias("_done"),
-        _distinct(F.when(DONE, F.col("sap_id"))).alias("completing_drivers"),
+        _distinct(F.when(is_done(), F.col("order_id"))).alias("_done"),
+        _distinct(F.when(is_done(), F.col("sap_id"))).alias("completing_drivers"),
     )
     return agg.select(
         *DATE_SERVICE,
@@ -123,8 +121,8 @@ def kpi_trips_per_driver(fact: DataFrame) -> DataFrame:
 def kpi_aov(fact: DataFrame) -> DataFrame:
     """Completed fees (every fan-out row) over distinct completed orders."""
     agg = _dated(fact).groupBy(*DATE_SERVICE).agg(
-        money_sum(F.when(DONE, F.col("gmv_raw"))).alias("_gmv"),
-        _distinct(F.when(DONE, F.col("order_id"))).alias("_done"),
+        money_sum(F.when(is_done(), F.col("gmv_raw"))).alias("_gmv"),
+        _distinct(F.when(is_done(), F.col("order_id"))).alias("_done"),
     )
     aov = F.try_divide(F.col("_gmv"), F.when(F.col("_done") != 0, F.col("_done").cast("decimal(20,0)")))
     return agg.select(*DATE_SERVICE, aov.cast(MONEY).alias("aov_completed"))
@@ -138,7 +136,7 @@ def revenue_summary(fact: DataFrame) -> DataFrame:
         .agg(
             money_sum(F.col("gmv_raw")).alias("gmv"),
             money_sum(F.col("gmv_raw") - F.col("real_pay_raw")).alias("discount_amount"),
-            money_sum(F.when(DONE, F.col("real_pay_raw"))).alias("net_revenue"),
+            money_sum(F.when(is_done(), F.col("real_pay_raw"))).alias("net_revenue"),
         )
     )
 
@@ -147,9 +145,9 @@ def ucr_rate(fact: DataFrame) -> DataFrame:
     """Share of requesting customers who completed an order, with cancel rate."""
     phone = F.col("customer_phone_number")
     agg = _dated(fact).groupBy(*DATE_SERVICE).agg(
-        _distinct(F.when(DONE, phone)).alias("completed_customers"),
+        _distinct(F.when(is_done(), phone)).alias("completed_customers"),
         _distinct(phone).alias("requesting_customers"),
-        _distinct(F.when(CANCELLED, F.col("order_id"))).alias("_cancelled"),
+        _distinct(F.when(is_cancelled(), F.col("order_id"))).alias("_cancelled"),
         _distinct("order_id").alias("_n"),
     )
     return agg.select(
@@ -165,14 +163,14 @@ def ucr_rate(fact: DataFrame) -> DataFrame:
 
 
 def cancel_reasons(fact: DataFrame) -> DataFrame:
-    cancelled = fact.where(CANCELLED)
+    cancelled = fact.where(is_cancelled())
     return share_of_total(
         cancelled, ["cancel_reason", "cancel_by"], _distinct("order_id"), "canceled_orders"
     )
 
 
 def payment_mix(fact: DataFrame) -> DataFrame:
-    done = fact.where(DONE)
+    done = fact.where(is_done())
     shares = share_of_total(done, ["payment_method"], _distinct("order_id"), "transactions")
     gmv = done.groupBy("payment_method").agg(money_sum(F.col("gmv_raw")).alias("gmv"))
     return shares.join(gmv, shares["payment_method"].eqNullSafe(gmv["payment_method"])).select(
@@ -185,7 +183,7 @@ def platform_share(fact: DataFrame) -> DataFrame:
 
 
 def cancel_by_party_hour(fact: DataFrame) -> DataFrame:
-    rows = fact.where(CANCELLED & F.col("created_at").isNotNull()).withColumn("hour", F.hour("created_at"))
+    rows = fact.where(is_cancelled() & F.col("created_at").isNotNull()).withColumn("hour", F.hour("created_at"))
     return share_of_total(
         rows, ["hour", "cancel_by"], _distinct("order_id"), "canceled_orders", "share_of_hour", within=["hour"]
     )
@@ -200,7 +198,7 @@ def gmv_by_hour(fact: DataFrame) -> DataFrame:
         .groupBy("hour")
         .agg(
             _distinct("order_id").cast("long").alias("requests"),
-            _distinct(F.when(DONE, F.col("order_id"))).cast("long").alias("completed_trips"),
+            _distinct(F.when(is_done(), F.col("order_id"))).cast("long").alias("completed_trips"),
             money_sum(F.col("gmv_raw")).alias("gmv"),
         )
     )
@@ -214,7 +212,7 @@ def hourly_demand_grid(fact: DataFrame) -> DataFrame:
     )
     return rows.groupBy("weekday", "hour").agg(
         _distinct("order_id").cast("long").alias("requests"),
-        _distinct(F.when(DONE, F.col("order_id"))).cast("long").alias("completed_trips"),
+        _distinct(F.when(is_done(), F.col("order_id"))).cast("long").alias("completed_trips"),
         money_sum(F.col("gmv_raw")).alias("gmv"),
     )
 
@@ -239,8 +237,8 @@ def shift_allocation(fact: DataFrame, shifts: DataFrame) -> DataFrame:
     rows = fact.where(F.col("created_at").isNotNull()).withColumn("hour", F.hour("created_at"))
     per_shift = rows.join(hours, "hour").groupBy("shift_code").agg(
         _distinct("order_id").alias("requests"),
-        _distinct(F.when(DONE, F.col("order_id"))).alias("completed_trips"),
-        _distinct(F.when(DONE & (F.col("sap_id") != ""), F.col("sap_id"))).alias("active_drivers"),
+        _distinct(F.when(is_done(), F.col("order_id"))).alias("completed_trips"),
+        _distinct(F.when(is_done() & (F.col("sap_id") != ""), F.col("sap_id"))).alias("active_drivers"),
         money_sum(F.col("gmv_raw")).alias("gmv"),
     )
     out = shifts.select("shift_code", "shift_name").join(per_shift, "shift_code", "left")
@@ -263,9 +261,9 @@ def sliced_kpis(fact: DataFrame, hour_ranges: Sequence[tuple[int, int]] = ((7, 9
     rows = _dated(fact.where(F.col("created_at").isNotNull() & keep))
     agg = rows.groupBy(*DATE_SERVICE).agg(
         _distinct("order_id").alias("_n"),
-        _distinct(F.when(DONE, F.col("order_id"))).alias("_done"),
-        _distinct(F.when(CANCELLED, F.col("order_id"))).alias("_cancelled"),
-        _distinct(F.when(DONE, F.col("customer_phone_number"))).alias("_customers"),
+        _distinct(F.when(is_done(), F.col("order_id"))).alias("_done"),
+        _distinct(F.when(is_cancelled(), F.col("order_id"))).alias("_cancelled"),
+        _distinct(F.when(is_done(), F.col("customer_phone_number"))).alias("_customers"),
         money_sum(F.col("gmv_raw")).alias("total_gmv"),
     )
     return agg.select(
@@ -299,8 +297,8 @@ def period_kpis(fact: DataFrame) -> DataFrame:
              "customer_phone_number", "gmv_raw")
     agg = periods.groupBy("period_kind", "period_start", "service_name").agg(
         _distinct("order_id").alias("_n"),
-        _distinct(F.when(DONE, F.col("order_id"))).alias("_done"),
-        _distinct(F.when(DONE, F.col("customer_phone_number"))).alias("_customers"),
+        _distinct(F.when(is_done(), F.col("order_id"))).alias("_done"),
+        _distinct(F.when(is_done(), F.col("customer_phone_number"))).alias("_customers"),
         money_sum(F.col("gmv_raw")).alias("total_gmv"),
     )
     return agg.select(
@@ -323,8 +321,8 @@ def kpi_grouping_sets(fact: DataFrame) -> DataFrame:
     ).agg(
         F.grouping_id().alias("_gid"),
         _distinct("order_id").cast("long").alias("total_requests"),
-        _distinct(F.when(DONE, F.col("order_id"))).cast("long").alias("total_completed_trips"),
-        _distinct(F.when(DONE, F.col("customer_phone_number"))).cast("long").alias("unique_completed_requests"),
+        _distinct(F.when(is_done(), F.col("order_id"))).cast("long").alias("total_completed_trips"),
+        _distinct(F.when(is_done(), F.col("customer_phone_number"))).cast("long").alias("unique_completed_requests"),
         money_sum(F.col("gmv_raw")).alias("total_gmv"),
     )
     level = (
@@ -394,9 +392,9 @@ def driver_daily_performance(fact: DataFrame) -> DataFrame:
     rows = _dated(fact.where((F.col("sap_id") != "") & F.col("created_at").isNotNull()))
     return rows.groupBy("sap_id", "order_date").agg(
         _distinct("order_id").cast("long").alias("assigned_orders"),
-        _distinct(F.when(DONE, F.col("order_id"))).cast("long").alias("completed_trips"),
-        _distinct(F.when(CANCELLED, F.col("order_id"))).cast("long").alias("cancelled_orders"),
-        money_sum(F.when(DONE, F.col("gmv_raw"))).alias("completed_gmv"),
+        _distinct(F.when(is_done(), F.col("order_id"))).cast("long").alias("completed_trips"),
+        _distinct(F.when(is_cancelled(), F.col("order_id"))).cast("long").alias("cancelled_orders"),
+        money_sum(F.when(is_done(), F.col("gmv_raw"))).alias("completed_gmv"),
         F.min("created_at").alias("first_request_at"),
         F.max("created_at").alias("last_request_at"),
     )
@@ -408,7 +406,7 @@ def top_drivers_monthly(fact: DataFrame, top: int = 10) -> DataFrame:
     The rank filter is planned as a window group limit that also runs before
     the shuffle, so each task forwards at most ``top`` drivers per month.
     """
-    rows = fact.where(DONE & (F.col("sap_id") != "") & F.col("created_at").isNotNull())
+    rows = fact.where(is_done() & (F.col("sap_id") != "") & F.col("created_at").isNotNull())
     per_driver = rows.groupBy(F.date_trunc("month", "created_at").cast("date").alias("month"), "sap_id").agg(
         _distinct("order_id").cast("long").alias("completed_trips"),
         money_sum(F.col("gmv_raw")).alias("completed_gmv"),
@@ -424,7 +422,7 @@ def top_drivers_monthly(fact: DataFrame, top: int = 10) -> DataFrame:
 
 def trips_per_driver_day(fact: DataFrame) -> DataFrame:
     """Completed trips over active (driver, day) pairs per month and service."""
-    rows = _dated(fact.where(DONE & F.col("created_at").isNotNull()))
+    rows = _dated(fact.where(is_done() & F.col("created_at").isNotNull()))
     agg = rows.groupBy(F.date_trunc("month", "created_at").cast("date").alias("month"), "service_name").agg(
         _distinct("order_id").alias("completed_trips"),
         _distinct(F.struct("sap_id", "order_date")).alias("driver_days"),
@@ -469,7 +467,7 @@ def driver_work_sessions(fact: DataFrame, gap_minutes: int = 60) -> DataFrame:
         "sap_id", "_session"
     ).agg(
         F.count(F.lit(1)).alias("orders"),
-        _distinct(F.when(DONE, F.col("order_id"))).alias("completed_trips"),
+        _distinct(F.when(is_done(), F.col("order_id"))).alias("completed_trips"),
     )
     return sessions.join(counted, ["sap_id", "_session"]).select(
         "sap_id",
@@ -485,9 +483,9 @@ def customer_summary(fact: DataFrame) -> DataFrame:
     rows = fact.where(phone.isNotNull() & (phone != ""))
     return rows.groupBy("customer_phone_number").agg(
         _distinct("order_id").cast("long").alias("requests"),
-        _distinct(F.when(DONE, F.col("order_id"))).cast("long").alias("completed_trips"),
-        _distinct(F.when(CANCELLED, F.col("order_id"))).cast("long").alias("cancelled_orders"),
-        money_sum(F.when(DONE, F.col("gmv_raw"))).alias("completed_gmv"),
+        _distinct(F.when(is_done(), F.col("order_id"))).cast("long").alias("completed_trips"),
+        _distinct(F.when(is_cancelled(), F.col("order_id"))).cast("long").alias("cancelled_orders"),
+        money_sum(F.when(is_done(), F.col("gmv_raw"))).alias("completed_gmv"),
         _distinct("service_name").cast("long").alias("services"),
         F.min("created_at").alias("first_request_at"),
         F.max("created_at").alias("last_request_at"),
@@ -498,7 +496,7 @@ def customer_cohorts(fact: DataFrame) -> DataFrame:
     """Monthly retention: customers by first completed month, active later on."""
     phone = F.col("customer_phone_number")
     active = (
-        fact.where(DONE & F.col("created_at").isNotNull() & phone.isNotNull() & (phone != ""))
+        fact.where(is_done() & F.col("created_at").isNotNull() & phone.isNotNull() & (phone != ""))
         .select("customer_phone_number", F.date_trunc("month", "created_at").cast("date").alias("month"))
         .distinct()
     )
@@ -524,8 +522,8 @@ def discount_tip_summary(fact: DataFrame) -> DataFrame:
         _distinct("order_id").alias("orders"),
         money_sum(F.col("discount")).alias("discount_total"),
         money_sum(F.col("tip_amount")).alias("tip_total"),
-        F.sum(F.when(DONE, F.col("tip_amount"))).alias("_done_tip"),
-        _distinct(F.when(DONE, F.col("order_id"))).alias("_done"),
+        F.sum(F.when(is_done(), F.col("tip_amount"))).alias("_done_tip"),
+        _distinct(F.when(is_done(), F.col("order_id"))).alias("_done"),
     )
     return agg.select(
         "payment_method",
@@ -546,7 +544,7 @@ def trip_duration_stats(fact: DataFrame) -> DataFrame:
     (``percentile``, exact), which Spark computes per service with partial
     aggregation.
     """
-    rows = fact.where(DONE & F.col("created_at").isNotNull() & F.col("completed_at").isNotNull()).select(
+    rows = fact.where(is_done() & F.col("created_at").isNotNull() & F.col("completed_at").isNotNull()).select(
         "service_name",
         ((F.unix_seconds("completed_at") - F.unix_seconds("created_at")) / 60.0).alias("minutes"),
     )
@@ -564,7 +562,7 @@ def compact_kpi_report(fact: DataFrame) -> DataFrame:
     rows = fact.where(F.col("created_at").isNotNull())
     agg = rows.groupBy(F.date_trunc("month", "created_at").cast("date").alias("month"), "service_name").agg(
         money_sum(F.col("gmv_raw")).alias("gmv"),
-        money_sum(F.when(DONE, F.col("real_pay_raw"))).alias("net_revenue"),
+        money_sum(F.when(is_done(), F.col("real_pay_raw"))).alias("net_revenue"),
     )
     return agg.select(
         "month",
@@ -590,9 +588,9 @@ def store_performance(raw_orders: DataFrame) -> DataFrame:
     rows = raw_orders.where(F.col("store_name") != "")
     agg = rows.groupBy("store_name").agg(
         _distinct("order_id").alias("orders"),
-        _distinct(F.when(DONE, F.col("order_id"))).alias("completed_orders"),
-        money_sum(F.when(DONE, F.col("total_fee_display"))).alias("completed_gmv"),
-        _distinct(F.when(CANCELLED, F.col("order_id"))).alias("_cancelled"),
+        _distinct(F.when(is_done(), F.col("order_id"))).alias("completed_orders"),
+        money_sum(F.when(is_done(), F.col("total_fee_display"))).alias("completed_gmv"),
+        _distinct(F.when(is_cancelled(), F.col("order_id"))).alias("_cancelled"),
     )
     return agg.select(
         "store_name",
