@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ridelake.functions.text import _col, is_null_token, trim_unicode
+from ridelake.functions.text import NULL_TOKENS, _col, is_null_token, space_sql, sql_list, sql_name, trim_unicode
 from ridelake.specs import MONEY
 
 def _zero() -> Column:
@@ -19,15 +19,24 @@ def clean_amount(c: Column | str) -> Column:
     is 24000, ``1,5`` is 15 and ``24.000`` is 24. NULL, null tokens,
     unparseable, non-finite or overflowing text all give 0.
     """
-    c = _col(c)
-    parsed = F.regexp_replace(trim_unicode(c), ",", "").try_cast(MONEY)
+    if isinstance(c, str):
+        return F.expr(clean_amount_sql(c))
+    parsed = F.replace(trim_unicode(c), F.lit(","), F.lit("")).try_cast(MONEY)
     return F.when(is_null_token(c), _zero()).otherwise(F.coalesce(parsed, _zero()))
 
 
+def clean_amount_sql(column: str) -> str:
+    """``clean_amount`` as one SQL expression over a named column."""
+    c = sql_name(column)
+    parsed = f"try_cast(replace(btrim({c}, {space_sql()}), ',', '') AS DECIMAL(38, 9))"
+    zero = "CAST(0 AS DECIMAL(38, 9))"
+    return f"CASE WHEN {c} IS NULL OR {c} IN ({sql_list(NULL_TOKENS)}) THEN {zero} ELSE coalesce({parsed}, {zero}) END"
+
+
 def is_bad_amount(c: Column | str) -> Column:
     """True when a present, non-token amount does not read as a finite decimal."""
     c = _col(c)
-    parsed = F.regexp_replace(trim_unicode(c), ",", "").try_cast(MONEY)
+    parsed = F.replace(trim_unicode(c), F.lit(","), F.lit("")).try_cast(MONEY)
     return ~is_null_token(c) & parsed.isNull()
 
 

@@ -11,19 +11,68 @@ NULL_TOKENS = ["NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "<NA>", "#N/A"]
 # Whole values, after trimming and dropping ".0", that mean "missing".
 BLANK_MARKERS = ["nan", "None", "<NA>"]
 
-# Leading or trailing Unicode whitespace, including the file/group/record/unit
-# separators U+001C..U+001F, which Python's str.strip also removes.
-_EDGE_SPACE = r"(?U)^[\s\x{1c}-\x{1f}]+|[\s\x{1c}-\x{1f}]+$"
+# Every Unicode whitespace character (Python's str.isspace), which includes the
+# file/group/record/unit separators U+001C..U+001F; U+200B is not whitespace.
+UNICODE_SPACE = "".join(chr(cp) for cp in range(0x110000) if chr(cp).isspace())
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def sql_literal(text: str) -> str:
+    """A Spark SQL string literal; non-printable and non-ASCII characters as
+    ``\\uXXXX`` escapes."""
+    out = []
+    for ch in text:
+        if ch in "'\\":
+            out.append("\\" + ch)
+        elif 32 <= ord(ch) < 127:
+            out.append(ch)
+        else:
+            out.append(f"\\u{ord(ch):04x}")
+    return "'" + "".join(out) + "'"
+
+
+def sql_list(values) -> str:
+    return ", ".join(sql_literal(v) for v in values)
+
+
+def sql_name(column: str) -> str:
+    return "`" + column.replace("`", "``") + "`"
+
+
+def space_sql() -> str:
+    """The Unicode whitespace set as a SQL literal."""
+    return _SPACE_SQL
+
+
+_SPACE_SQL = sql_literal(UNICODE_SPACE)
+
+
+def clean_text_sql(column: str) -> str:
+    """``clean_text`` as one SQL expression over a named column.
+
+    Building the expression from SQL text takes one call into the JVM
+    instead of dozens, which keeps plan construction fast for wide tables.
+    """
+    c = sql_name(column)
+    ws = space_sql()
+    t = f"btrim({c}, {ws})"
+    t = f"CASE WHEN endswith({t}, '.0') THEN substr({t}, 1, length({t}) - 2) ELSE {t} END"
+    t = f"btrim(CASE WHEN ({t}) IN ({sql_list(BLANK_MARKERS)}) THEN '' ELSE {t} END, {ws})"
+    return f"CASE WHEN {c} IS NULL OR {c} IN ({sql_list(NULL_TOKENS)}) THEN '' ELSE {t} END"
+
+
 def trim_unicode(c: Column | str) -> Column:
     """Trim Unicode whitespace (tabs, line breaks, no-break and ideographic
-    spaces) from both ends; ``F.trim`` only removes plain spaces."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    spaces) from both ends; ``F.trim`` alone only removes plain spaces."""
+    return F.btrim(_col(c), F.lit(UNICODE_SPACE))
+
+
+def drop_trailing_zero(c: Column) -> Column:
+    """Drop one trailing ``.0`` (spreadsheets turn ids into floats)."""
+    return F.when(c.endswith(".0"), c.substr(F.lit(1), F.length(c) - 2)).otherwise(c)
 
 
 def is_null_token(c: Column | str) -> Column:
@@ -36,12 +85,12 @@ def clean_text(c: Column | str) -> Column:
     """Clean one exported text value; never returns NULL.
 
     NULL or an exact null token gives ''. Otherwise: trim Unicode whitespace,
-    drop one trailing ``.0`` (spreadsheets turn ids into floats), turn whole
-    ``nan``/``None``/``<NA>`` into '', and trim again. Case and accents stay.
+    drop one trailing ``.0``, turn whole ``nan``/``None``/``<NA>`` into '',
+    and trim again. Case and accents stay. Only built-in string functions
+    are used (no regular expressions), so it stays cheap on long texts.
     """
-    c = _col(c)
-    t = trim_unicode(c)
-    t = F.regexp_replace(t, r"\.0$", "")
-    t = F.when(t.isin(BLANK_MARKERS), F.lit("")).otherwise(t)
-    t = trim_unicode(t)
+    if isinstance(c, str):
+        return F.expr(clean_text_sql(c))
+    t = drop_trailing_zero(trim_unicode(c))
+    t = trim_unicode(F.when(t.isin(BLANK_MARKERS), F.lit("")).otherwise(t))
     return F.when(is_null_token(c), F.lit("")).otherwise(t)
