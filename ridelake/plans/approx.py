@@ -25,9 +25,10 @@ QUANTILE_ACCURACY = 10_000
 def approx_daily_unique_customers(fact: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Estimated distinct customers with a completed order per date and service."""
     rows = with_order_date(fact.where(is_done() & F.col("created_at").isNotNull()))
-    agg = rows.groupBy("order_date", "service_name").agg(
-        F.hll_sketch_agg("customer_phone_number", lg_k).alias("_sketch")
-    )
+    # the sketch skips empty strings, but a blank phone counts as one customer:
+    # a fixed prefix keeps values distinct and never empty (NULL stays NULL)
+    phone = F.concat(F.lit("phone:"), F.col("customer_phone_number"))
+    agg = rows.groupBy("order_date", "service_name").agg(F.hll_sketch_agg(phone, lg_k).alias("_sketch"))
     return agg.select(
         "order_date", "service_name", F.hll_sketch_estimate("_sketch").cast("double").alias("approx_customers")
     )
