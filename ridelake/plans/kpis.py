@@ -1,10 +1,9 @@
 """Operating KPIs over the order fact.
 
-All measures of one grouping are computed in a single aggregation. Distinct
-counts are exact and always recomputed from fact rows; they are never added
-up across groups. Spark plans the several distinct counts with one ``Expand``
-and partial aggregation on both sides of the shuffle, so a hot group is
-combined map-side.
+All measures of one grouping are computed together. Distinct counts are
+exact and always recomputed from fact rows; they are never added up across
+groups. Aggregations combine map-side before every shuffle, so a hot group
+is reduced on each task first.
 """
 
 from __future__ import annotations
@@ -52,6 +51,18 @@ def money_sum(c: Column) -> Column:
     return F.coalesce(F.sum(c), F.lit(0).cast(MONEY)).cast(MONEY)
 
 
+def _tag(kind: int, value: Column) -> Column:
+    """A customer or driver row of the tagged expansion: no flags, no money."""
+    return F.struct(
+        F.lit(kind).alias("kind"),
+        value.alias("value"),
+        F.lit(None).cast("int").alias("done"),
+        F.lit(None).cast("int").alias("cancelled"),
+        F.lit(None).cast(MONEY).alias("gmv"),
+        F.lit(None).cast(MONEY).alias("done_gmv"),
+    )
+
+
 def order_kpis(
     fact: DataFrame,
     dims: Sequence[str] = DAILY_DIMS,
@@ -65,25 +76,54 @@ def order_kpis(
     rows count repeatedly; ``aov_completed`` sums completed fees the same way
     over distinct completed orders. A blank phone or driver id counts as one
     customer or driver unless ``blank_as_null``.
+
+    The three distinct counts over orders (all, completed, cancelled) come
+    from one row per order carrying its flags, and customers and drivers from
+    one row per distinct value: each fact row is tagged into at most three
+    rows (order, customer, driver), combined map-side, then counted per
+    group. That is half the rows Spark's generic rewrite of five distinct
+    counts would shuffle.
     """
     if "order_date" in dims and "order_date" not in fact.columns:
         fact = with_order_date(fact)
+    dims = list(dims)
     done = is_done(done_status)
-    cancelled = is_cancelled(cancelled_status)
     phone = F.col("customer_phone_number")
     driver = F.col("sap_id")
     if blank_as_null:
         phone = F.when(phone != "", phone)
         driver = F.when(driver != "", driver)
     gmv = F.col("gmv_raw")
-    agg = fact.groupBy(*dims).agg(
-        F.count_distinct("order_id").alias("_requests"),
-        F.count_distinct(F.when(done, F.col("order_id"))).alias("_completed"),
-        F.count_distinct(F.when(cancelled, F.col("order_id"))).alias("_cancelled"),
-        F.count_distinct(F.when(done, phone)).alias("_customers"),
-        F.count_distinct(F.when(done, driver)).alias("_drivers"),
-        money_sum(gmv).alias("_gmv"),
-        money_sum(F.when(done, gmv)).alias("_done_gmv"),
+    tagged = F.explode(
+        F.array(
+            F.struct(
+                F.lit(0).alias("kind"),
+                F.col("order_id").alias("value"),
+                done.cast("int").alias("done"),
+                is_cancelled(cancelled_status).cast("int").alias("cancelled"),
+                gmv.alias("gmv"),
+                F.when(done, gmv).alias("done_gmv"),
+            ),
+            _tag(1, F.when(done, phone)),
+            _tag(2, F.when(done, driver)),
+        )
+    ).alias("_t")
+    rows = fact.select(*dims, tagged).select(*dims, "_t.*").where(F.col("value").isNotNull())
+    per_value = rows.groupBy(*dims, "kind", "value").agg(
+        F.max("done").alias("done"),
+        F.max("cancelled").alias("cancelled"),
+        F.sum("gmv").alias("gmv"),
+        F.sum("done_gmv").alias("done_gmv"),
+    )
+    order = F.col("kind") == 0
+    agg = per_value.groupBy(*dims).agg(
+        F.count(F.when(order, 1)).alias("_requests"),
+        F.count(F.when(order & (F.col("done") == 1), 1)).alias("_completed"),
+        F.count(F.when(order & (F.col("cancelled") == 1), 1)).alias("_cancelled"),
+        F.count(F.when(F.col("kind") == 1, 1)).alias("_customers"),
+        F.count(F.when(F.col("kind") == 2, 1)).alias("_drivers"),
+        money_sum(F.col("gmv")).alias("_gmv"),
+        money_sum(F.col("done_gmv")).alias("_done_gmv"),
     )
     completed = F.col("_completed")
     return agg.select(
