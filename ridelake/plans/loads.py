@@ -120,6 +120,7 @@ def merge_into_table(root: str, name: str, merged: DataFrame) -> DataFrame:
 
 ORDER_LINES = "order_lines"
 ATTRIBUTE_LINES = "attribute_lines"
+BATCH_COLUMN = "_batch"
 
 
 def touched_dates(new_order_lines: DataFrame, new_attribute_lines: DataFrame, fact: DataFrame) -> DataFrame:
@@ -133,21 +134,38 @@ def touched_dates(new_order_lines: DataFrame, new_attribute_lines: DataFrame, fa
     return from_orders.unionByName(from_attrs).distinct()
 
 
+def _write_batch_lines(lines: DataFrame, root: str, name: str, batch_id: str) -> None:
+    """Store a batch of lines under its own partition; a replayed batch
+    replaces its partition instead of adding the lines twice."""
+    (
+        lines.withColumn(BATCH_COLUMN, F.lit(batch_id))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BATCH_COLUMN)
+        .parquet(f"{root.rstrip('/')}/{name}/current")
+    )
+
+
 def update_daily_kpis(
-    spark: SparkSession, root: str, new_order_lines: DataFrame, new_attribute_lines: DataFrame
+    spark: SparkSession,
+    root: str,
+    new_order_lines: DataFrame,
+    new_attribute_lines: DataFrame,
+    batch_id: str,
 ) -> DataFrame:
     """Add a batch of export lines and recompute only the touched dates.
 
-    The new lines are appended to the line tables; the KPI rows of touched
-    dates are recomputed from all lines so far (deduplicated fact) and the
-    KPI table is replaced in one step with those rows plus the untouched
-    rows. Returns the KPI table.
+    The new lines are stored under ``batch_id`` in the line tables (running
+    a batch again replaces its lines); the KPI rows of touched dates are
+    recomputed from all lines so far (deduplicated fact) and the KPI table is
+    replaced in one step with those rows plus the untouched rows. Returns the
+    KPI table.
     """
     use_utc(spark)
-    write_table(new_order_lines, root, ORDER_LINES, mode="append")
-    write_table(new_attribute_lines, root, ATTRIBUTE_LINES, mode="append")
-    orders = ingest.raw_orders(read_table(spark, root, ORDER_LINES))
-    attrs = models.staged_attributes(ingest.raw_attributes(read_table(spark, root, ATTRIBUTE_LINES)))
+    _write_batch_lines(new_order_lines, root, ORDER_LINES, batch_id)
+    _write_batch_lines(new_attribute_lines, root, ATTRIBUTE_LINES, batch_id)
+    orders = ingest.raw_orders(read_table(spark, root, ORDER_LINES).drop(BATCH_COLUMN))
+    attrs = models.staged_attributes(ingest.raw_attributes(read_table(spark, root, ATTRIBUTE_LINES).drop(BATCH_COLUMN)))
     fact = models.order_fact(orders, attrs)
     dates = F.broadcast(touched_dates(new_order_lines, new_attribute_lines, fact))
     dated = models.with_order_date(fact)

@@ -42,16 +42,18 @@ def data_quality_summary(tables: dict[str, DataFrame], exclude=("source_file", "
     parts = []
     for table, df in tables.items():
         cols = [c for c, t in df.dtypes if t == "string" and c not in exclude]
+        # clean every column once, then count flags in one aggregation
         measures = []
-        for c in cols:
+        for i, c in enumerate(cols):
             raw = F.col(c)
-            cleaned = clean_text(raw)
+            cleaned = F.col(f"_c{i}")
             measures += [
                 F.count(F.when(raw.isNull(), 1)).alias(f"{c}__null"),
                 F.count(F.when(cleaned == "", 1)).alias(f"{c}__blank"),
                 F.count(F.when(raw.isNotNull() & (cleaned != raw), 1)).alias(f"{c}__changed"),
             ]
-        wide = df.agg(F.count(F.lit(1)).alias("__lines"), *measures)
+        with_clean = df.select(*cols, *[clean_text(c).alias(f"_c{i}") for i, c in enumerate(cols)])
+        wide = with_clean.agg(F.count(F.lit(1)).alias("__lines"), *measures)
         per_col = F.explode(
             F.array(
                 *[

@@ -20,7 +20,6 @@ from ridelake.plans.models import with_order_date
 from ridelake.specs import MONEY
 
 
-
 def _distinct(c: Column | str) -> Column:
     return F.count_distinct(F.col(c) if isinstance(c, str) else c)
 
