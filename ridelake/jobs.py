@@ -18,6 +18,7 @@ from ridelake import functions, operators
 from ridelake.plans import analytics, approx, ingest, kpis, loads, models, quality, reports
 from ridelake.session import run_dir, use_utc
 from ridelake.sources import create_view, exports, write_table
+from ridelake.sources import materialize_table as materialize_table_as
 from ridelake.specs import ORDERS
 
 
@@ -385,6 +386,11 @@ def jsonl_handoff(spark: SparkSession, folder: str) -> DataFrame:
     return loads.json_lines_handoff(raw_orders(spark, folder), path)
 
 
+def materialize_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The deduplicated order fact stored as a catalog table and read by name."""
+    return materialize_table_as(_fact_d(spark, folder), run_dir(spark, "fact-table"), "order_fact_table")
+
+
 def materialize_view(spark: SparkSession, folder: str) -> DataFrame:
     """Completed orders as a view over the raw orders table."""
     root = run_dir(spark, "materialize-view")

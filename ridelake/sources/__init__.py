@@ -6,8 +6,10 @@ from ridelake.sources.exports import order_attributes, read_export, ride_orders,
 from ridelake.sources.tables import (
     create_table_view,
     create_view,
+    materialize_table,
     read_json_lines,
     read_table,
+    register_table,
     table_exists,
     table_path,
     write_json_lines,
@@ -19,11 +21,13 @@ __all__ = [
     "create_view",
     "csv_files",
     "header_table",
+    "materialize_table",
     "normalize_header",
     "order_attributes",
     "read_export",
     "read_json_lines",
     "read_table",
+    "register_table",
     "ride_orders",
     "scan_csv_folder",
     "shifts",

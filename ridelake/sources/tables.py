@@ -68,6 +68,26 @@ def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType |
     return reader.parquet(table_path(root, name))
 
 
+def register_table(spark: SparkSession, root: str, name: str, table: str | None = None) -> DataFrame:
+    """Register the table's current folder in the session catalog under a
+    name, so SQL and ``spark.table`` can read it by name; returns it."""
+    table = table or name
+    path = table_path(root, name).replace("'", "\\'")
+    spark.sql(f"DROP TABLE IF EXISTS `{table}`")
+    spark.sql(f"CREATE TABLE `{table}` USING parquet LOCATION '{path}'")
+    return spark.table(table)
+
+
+def materialize_table(df: DataFrame, root: str, name: str) -> DataFrame:
+    """Write ``df`` as table ``name`` (replacing it in one step) and read it
+    back through the catalog by name."""
+    write_table(df, root, name)
+    spark = df.sparkSession
+    register_table(spark, root, name)
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
 def create_view(df: DataFrame, name: str) -> DataFrame:
     """Register ``df`` as a temporary view: a stored-nothing definition that is
     re-evaluated on every read, so it reflects the latest table contents."""

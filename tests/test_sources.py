@@ -166,3 +166,24 @@ def test_json_lines_round_trip(spark, scratch):
     back = loads.json_lines_handoff(df, os.path.join(scratch, "jsonl"), spec)
     assert back.columns == ["a", "b", "c"]
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
+
+
+def test_starter_chain_and_its_checks(spark, scratch):
+    """A table of literal rows (1 and NULL), a view of it filtered to id 1,
+    and the uniqueness and not-null checks on both."""
+    from pyspark.sql import functions as F
+
+    from ridelake.operators import duplicate_values, null_rows
+    from ridelake.sources import create_view, materialize_table
+
+    rows = spark.range(1).select(F.lit(1).cast("long").alias("id")).unionAll(
+        spark.range(1).select(F.lit(None).cast("long").alias("id"))
+    )
+    first = materialize_table(rows, scratch, "first_model")
+    second = create_view(spark.table("first_model").where(F.col("id") == 1), "second_model")
+    assert sorted(r.id for r in first.collect() if r.id is not None) == [1] and first.count() == 2
+    assert [r.id for r in second.collect()] == [1]
+    assert duplicate_values(first, "id").count() == 0
+    assert null_rows(first.withColumn("row", F.col("id")), ["id"], ["row"]).count() == 1
+    assert duplicate_values(second, "id").count() == 0
+    assert null_rows(second, ["id"], ["id"]).count() == 0
