@@ -1,4 +1,4 @@
-"""Every job with a reference SQL file gives the same rows as DuckDB running
+"""Every job with an expected-result SQL file gives the same rows as DuckDB running
 that SQL over the same tables (small scale and the odd-rows tables)."""
 
 from __future__ import annotations
@@ -50,7 +50,7 @@ def test_every_sql_file_has_a_job():
 
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_job_matches_reference_sql(spark, data_dir, tables, name):
+def test_job_matches_expected_sql(spark, data_dir, tables, name):
     folder = os.path.join(data_dir, tables)
     columns, expected = _expected(folder, name)
     df = getattr(jobs, name)(spark, folder)
