@@ -64,12 +64,6 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not rename {src} to {dst}")
 
 
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder this process created itself in the current run."""
-    fs, p = _path(spark, path)
-    fs.delete(p, True)
-
-
 def read_header(spark: SparkSession, path: str, max_chars: int = 1 << 20) -> list[str]:
     """Header names of one CSV file, exactly as written, without a BOM.
 
