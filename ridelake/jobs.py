@@ -420,3 +420,11 @@ def partitioned_fact_write(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
     return loads.load_with_quarantine(_lines(spark, folder), run_dir(spark, "validated-load"))
+
+
+def acceptance_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.acceptance_funnel(_fact_d(spark, folder))
+
+
+def driver_contract_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.driver_contract_mix(_fact_d(spark, folder))

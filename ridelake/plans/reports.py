@@ -598,3 +598,46 @@ def store_performance(raw_orders: DataFrame) -> DataFrame:
         "completed_gmv",
         ratio(F.col("_cancelled"), F.col("orders")).alias("cancel_rate"),
     )
+
+
+def acceptance_funnel(fact: DataFrame) -> DataFrame:
+    """Requests, accepted and completed orders per date and service, with the
+    acceptance rate and the mean and median seconds from request to
+    acceptance (orders with both times)."""
+    rows = _dated(fact).withColumn(
+        "_wait", (F.unix_seconds("ordered_at") - F.unix_seconds("created_at")).cast("double")
+    )
+    agg = rows.groupBy(*DATE_SERVICE).agg(
+        _distinct("order_id").alias("requests"),
+        _distinct(F.when(F.col("ordered_at").isNotNull(), F.col("order_id"))).alias("accepted"),
+        _distinct(F.when(is_done(), F.col("order_id"))).alias("completed"),
+        F.avg("_wait").alias("mean_accept_seconds"),
+        F.percentile("_wait", 0.5).alias("median_accept_seconds"),
+    )
+    return agg.select(
+        *DATE_SERVICE,
+        F.col("requests").cast("long").alias("requests"),
+        F.col("accepted").cast("long").alias("accepted"),
+        F.col("completed").cast("long").alias("completed"),
+        ratio(F.col("accepted"), F.col("requests")).alias("acceptance_rate"),
+        "mean_accept_seconds",
+        "median_accept_seconds",
+    )
+
+
+def driver_contract_mix(fact: DataFrame) -> DataFrame:
+    """Completed trips, active drivers and GMV per month and driver contract
+    type, with each contract type's share of the month's completed trips."""
+    rows = fact.where(is_done() & F.col("created_at").isNotNull()).withColumn(
+        "month", F.date_trunc("month", "created_at").cast("date")
+    )
+    shares = share_of_total(
+        rows, ["month", "sap_contract_type"], _distinct("order_id"), "completed_trips", "share_of_trips", within=["month"]
+    )
+    other = rows.groupBy("month", "sap_contract_type").agg(
+        _distinct(F.when(F.col("sap_id") != "", F.col("sap_id"))).cast("long").alias("drivers"),
+        money_sum(F.col("gmv_raw")).alias("completed_gmv"),
+    )
+    return shares.join(other, ["month", "sap_contract_type"]).select(
+        "month", "sap_contract_type", "drivers", "completed_trips", "completed_gmv", "share_of_trips"
+    )
