@@ -138,14 +138,21 @@ def demand_forecast(orders: DataFrame, horizon_days: int = 7, weeks: int = 4) ->
     history (hours without requests count as 0).
     """
     hourly = hourly_requests(orders)
-    end = F.max("date").over(Window.partitionBy())
-    recent = hourly.withColumn("_end", end).where(F.col("date") > F.date_sub(F.col("_end"), 7 * weeks))
+    # the last day of the history is one scalar, read once
+    end = hourly.agg(F.max("date")).first()[0]
+    if end is None:  # no history: an empty forecast with the same columns
+        return hourly.where(F.lit(False)).select(
+            F.col("date").alias("forecast_date"), F.col("hour").cast("int"), "service_name",
+            F.col("requests").cast("double").alias("forecast_requests"),
+        )
+    recent = hourly.where(F.col("date") > F.date_sub(F.lit(end), 7 * weeks))
     profile = recent.groupBy("service_name", F.dayofweek("date").alias("_dow"), "hour").agg(
-        F.avg("requests").alias("forecast_requests"), F.max("_end").alias("_end")
+        F.avg("requests").alias("forecast_requests")
+    )
+    horizon = F.sequence(F.date_add(F.lit(end), 1), F.date_add(F.lit(end), horizon_days))
+    future = profile.select("*", F.explode(horizon).alias("forecast_date")).where(
+        F.dayofweek("forecast_date") == F.col("_dow")
     )
-    future = profile.select(
-        "*", F.explode(F.sequence(F.date_add("_end", 1), F.date_add("_end", horizon_days))).alias("forecast_date")
-    ).where(F.dayofweek("forecast_date") == F.col("_dow"))
     return future.select(
         "forecast_date", F.col("hour").cast("int").alias("hour"), "service_name", "forecast_requests"
     )

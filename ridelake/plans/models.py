@@ -105,7 +105,12 @@ def staged_attributes(raw_attributes: DataFrame) -> DataFrame:
 
 
 def ranked_attributes(raw_attributes: DataFrame) -> DataFrame:
-    """Every attribute row with its 1-based rank within its order."""
+    """Every attribute row with its 1-based rank within its order.
+
+    The input is the loaded table (one row per raw order number), so a
+    cleaned order number holds at most as many rows as it has raw spellings
+    (``77``, `` 77 ``, ``77.0``...), which bounds every window partition.
+    """
     return rank_within_key(raw_attributes, ["order_id"], ATTRIBUTE_PREFERENCE)
 
 
