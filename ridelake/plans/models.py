@@ -7,7 +7,8 @@
 
 The fact joins two tables that both grow with the number of orders, so the
 join is left to the planner (sort-merge or shuffled hash, AQE skew splits);
-neither side is broadcast.
+no side is forced to broadcast, and Spark broadcasts one only when its
+measured size is below the broadcast threshold.
 """
 
 from __future__ import annotations
