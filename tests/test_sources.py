@@ -187,3 +187,24 @@ def test_starter_chain_and_its_checks(spark, scratch):
     assert null_rows(first.withColumn("row", F.col("id")), ["id"], ["row"]).count() == 1
     assert duplicate_values(second, "id").count() == 0
     assert null_rows(second, ["id"], ["id"]).count() == 0
+
+
+def test_line_numbers_survive_split_files(spark, scratch):
+    """Without multiLine a file is read in many splits; every line still gets
+    its 1-based position within its file."""
+    folder = os.path.join(scratch, "split")
+    os.makedirs(folder)
+    for name, n in (("x.csv", 3000), ("y.csv", 1700)):
+        lines = [f"{name}-{i},COMPLETED,{i}" for i in range(1, n + 1)]
+        _write(os.path.join(folder, name), "Order ID,Status,Total Fee Display\n" + "\n".join(lines) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        scanned = scan_csv_folder(spark, folder, ORDERS.rename, multi_line=False)
+        assert scanned.rdd.getNumPartitions() > 10
+        rows = scanned.select("order_id", "source_file", "source_row").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(rows) == 4700
+    for r in rows:
+        assert r.order_id == f"{r.source_file}-{r.source_row}"
