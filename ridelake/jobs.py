@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ridelake import functions, operators
 from ridelake.plans import analytics, approx, ingest, kpis, loads, models, quality, reports
 from ridelake.session import run_dir, use_utc
-from ridelake.sources import create_view, exports, write_table
+from ridelake.sources import create_view, exports, read_table, write_table
 from ridelake.sources import materialize_table as materialize_table_as
 from ridelake.specs import ORDERS
 
@@ -50,6 +50,27 @@ def daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.daily_kpis(order_fact(spark, folder))
 
 
+def order_fact_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the order fact table in full and return it."""
+    root = run_dir(spark, "order-fact")
+    write_table(order_fact(spark, folder), root, loads.FACT_TABLE)
+    return read_table(spark, root, loads.FACT_TABLE)
+
+
+def order_fact_deduped_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the order fact table (one attribute row per order) and return it."""
+    root = run_dir(spark, "order-fact-deduped")
+    write_table(order_fact_deduped(spark, folder), root, loads.FACT_TABLE)
+    return read_table(spark, root, loads.FACT_TABLE)
+
+
+def daily_kpi_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the daily KPI table in full and return it."""
+    root = run_dir(spark, "daily-kpis")
+    write_table(daily_kpis(spark, folder), root, loads.DAILY_KPI_TABLE)
+    return read_table(spark, root, loads.DAILY_KPI_TABLE)
+
+
 def daily_kpis_deduped(spark: SparkSession, folder: str) -> DataFrame:
     """Daily KPIs per date, city and service over the deduplicated fact."""
     return kpis.daily_kpis(order_fact_deduped(spark, folder))
@@ -402,18 +423,6 @@ def load_overwrite_append(spark: SparkSession, folder: str) -> DataFrame:
     return loads.load_file_by_file(_lines(spark, folder), run_dir(spark, "file-by-file"))
 
 
-def upsert_orders_latest(spark: SparkSession, folder: str) -> DataFrame:
-    """Current orders keyed by cleaned order number, latest export winning."""
-    merged = loads.merge_latest_orders(None, _lines(spark, folder))
-    table = loads.merge_into_table(run_dir(spark, "orders-current"), "orders_current", merged)
-    return table.select(*ORDERS.columns, "exported_at")
-
-
-def upsert_attributes(spark: SparkSession, folder: str) -> DataFrame:
-    merged = loads.merge_best_attributes(None, _attribute_lines(spark, folder))
-    return loads.merge_into_table(run_dir(spark, "attributes-current"), "attributes_current", merged)
-
-
 def partitioned_fact_write(spark: SparkSession, folder: str) -> DataFrame:
     return loads.write_fact_by_date(_fact_d(spark, folder), run_dir(spark, "fact-by-date"))
 
