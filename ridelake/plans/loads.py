@@ -116,6 +116,55 @@ def merge_into_table(root: str, name: str, merged: DataFrame) -> DataFrame:
     return read_table(merged.sparkSession, root, name)
 
 
+# A keyed table kept as a change log: every delivery is stored as its own
+# partition, and the keyed rows are resolved when the table is read. Storing a
+# delivery costs in proportion to the delivery, not to the table; storing the
+# same delivery again replaces its partition, so it changes nothing.
+
+CHANGE_COLUMN = "_delivery"
+
+
+def _changes_path(root: str, name: str) -> str:
+    return f"{root.rstrip('/')}/{name}/changes"
+
+
+def store_changes(rows: DataFrame, root: str, name: str, delivery: str) -> None:
+    """Store one delivery's rows of keyed table ``name``."""
+    (
+        rows.withColumn(CHANGE_COLUMN, F.lit(delivery))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(CHANGE_COLUMN)
+        .parquet(_changes_path(root, name))
+    )
+
+
+def store_order_lines(lines: DataFrame, root: str, name: str, delivery: str) -> None:
+    """Merge one export file (or batch) of order lines into the current-orders
+    table: cleaned lines with a non-blank order number."""
+    rows = ingest.clean_lines(lines, ORDERS).where(F.col("order_id") != "")
+    store_changes(keep_last(rows, ["order_id"], list(LATEST)), root, name, delivery)
+
+
+def current_orders(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """One row per cleaned order number: its latest export line."""
+    changes = spark.read.parquet(_changes_path(root, name)).drop(CHANGE_COLUMN)
+    return keep_last(changes, ["order_id"], list(LATEST)).select(*ORDERS.columns, "exported_at")
+
+
+def store_attribute_lines(lines: DataFrame, root: str, name: str, delivery: str) -> None:
+    """Merge one export file (or batch) of attribute lines into the keyed
+    attribute table."""
+    rows = ingest.clean_lines(lines, ATTRIBUTES, keep=())
+    store_changes(top_row_per_key(rows, ["order_id"], models.ATTRIBUTE_PREFERENCE), root, name, delivery)
+
+
+def current_attributes(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """One row per cleaned order number: its best attribute row so far."""
+    changes = spark.read.parquet(_changes_path(root, name)).drop(CHANGE_COLUMN)
+    return top_row_per_key(changes, ["order_id"], models.ATTRIBUTE_PREFERENCE).select(*ATTRIBUTES.columns)
+
+
 # --- incremental daily KPIs ------------------------------------------------------------
 
 ORDER_LINES = "order_lines"

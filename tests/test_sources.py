@@ -208,3 +208,31 @@ def test_line_numbers_survive_split_files(spark, scratch):
     assert len(rows) == 4700
     for r in rows:
         assert r.order_id == f"{r.source_file}-{r.source_row}"
+
+
+def test_keyed_merges_do_not_depend_on_delivery(spark, scratch):
+    """File by file, all at once, or a file delivered twice: same table."""
+    import datetime
+
+    t1, t2 = datetime.datetime(2026, 1, 9), datetime.datetime(2026, 1, 16)
+    schema = "order_id string, status string, total_fee_display string, source_file string, source_row long, exported_at timestamp"
+    # made-up export lines of two files
+    lines = spark.createDataFrame(
+        [
+            ("1", "IN_PROCESS", "10", "a.csv", 1, t1),
+            ("1.0", "COMPLETED", "10", "b.csv", 1, t2),
+            (" 2", "CANCELLED", "20", "a.csv", 2, t1),
+            (None, "COMPLETED", "5", "a.csv", 3, t1),
+            ("3", "COMPLETED", "nan", "b.csv", 2, t2),
+        ],
+        schema,
+    )
+    by_file = os.path.join(scratch, "by_file")
+    for name in ("a.csv", "b.csv", "a.csv"):
+        loads.store_order_lines(lines.where(F.col("source_file") == name), by_file, "cur", name)
+    at_once = os.path.join(scratch, "at_once")
+    loads.store_order_lines(lines, at_once, "cur", "all")
+    a = sorted(map(tuple, loads.current_orders(spark, by_file, "cur").collect()))
+    b = sorted(map(tuple, loads.current_orders(spark, at_once, "cur").collect()))
+    assert a == b
+    assert [(r[0], r[3]) for r in a] == [("1", "COMPLETED"), ("2", "CANCELLED"), ("3", "COMPLETED")]
