@@ -35,25 +35,32 @@ def share_of_total(
     name: str,
     share_name: str = "share",
     within: Sequence[str] = (),
+    extra: Sequence[Column] = (),
 ) -> DataFrame:
     """Groups of ``dims`` with ``measure`` and its share of the measure over
-    the coarser groups ``within`` (the whole input when empty).
+    the coarser groups ``within`` (the whole input when empty), plus any
+    ``extra`` aggregate columns of the groups.
 
     The measure is computed for both levels in one grouping-sets
     aggregation, so distinct counts in the denominator are exact.
     """
     dims = list(dims)
     within = list(within)
-    total_dims = within
-    agg = df.groupingSets([dims, total_dims], *dims).agg(
-        measure.alias(name), F.grouping_id().alias("_level")
+    agg = df.groupingSets([dims, within], *dims).agg(
+        measure.alias(name), *extra, F.grouping_id().alias("_level")
     )
     # grouping_id has one bit per dims column, 1 where the column is rolled up
     rolled = sum(1 << (len(dims) - 1 - i) for i, d in enumerate(dims) if d not in within)
     w = Window.partitionBy(*[F.col(c) for c in within]) if within else Window.partitionBy()
     total = F.max(F.when(F.col("_level") == rolled, F.col(name))).over(w)
     out = agg.withColumn("_total", total).where(F.col("_level") == 0)
-    return out.select(*dims, F.col(name).cast("long").alias(name), ratio(F.col(name), F.col("_total")).alias(share_name))
+    extra_names = [c for c in agg.columns if c not in (*dims, name, "_level")]
+    return out.select(
+        *dims,
+        F.col(name).cast("long").alias(name),
+        ratio(F.col(name), F.col("_total")).alias(share_name),
+        *extra_names,
+    )
 
 
 # --- single KPI families per date and service (deduplicated fact) -------------
@@ -170,10 +177,8 @@ def cancel_reasons(fact: DataFrame) -> DataFrame:
 
 def payment_mix(fact: DataFrame) -> DataFrame:
     done = fact.where(is_done())
-    shares = share_of_total(done, ["payment_method"], _distinct("order_id"), "transactions")
-    gmv = done.groupBy("payment_method").agg(money_sum(F.col("gmv_raw")).alias("gmv"))
-    return shares.join(gmv, shares["payment_method"].eqNullSafe(gmv["payment_method"])).select(
-        shares["payment_method"], "transactions", "share", "gmv"
+    return share_of_total(
+        done, ["payment_method"], _distinct("order_id"), "transactions", extra=[money_sum(F.col("gmv_raw")).alias("gmv")]
     )
 
 
@@ -631,13 +636,16 @@ def driver_contract_mix(fact: DataFrame) -> DataFrame:
     rows = fact.where(is_done() & F.col("created_at").isNotNull()).withColumn(
         "month", F.date_trunc("month", "created_at").cast("date")
     )
-    shares = share_of_total(
-        rows, ["month", "sap_contract_type"], _distinct("order_id"), "completed_trips", "share_of_trips", within=["month"]
-    )
-    other = rows.groupBy("month", "sap_contract_type").agg(
-        _distinct(F.when(F.col("sap_id") != "", F.col("sap_id"))).cast("long").alias("drivers"),
-        money_sum(F.col("gmv_raw")).alias("completed_gmv"),
-    )
-    return shares.join(other, ["month", "sap_contract_type"]).select(
-        "month", "sap_contract_type", "drivers", "completed_trips", "completed_gmv", "share_of_trips"
-    )
+    out = share_of_total(
+        rows,
+        ["month", "sap_contract_type"],
+        _distinct("order_id"),
+        "completed_trips",
+        "share_of_trips",
+        within=["month"],
+        extra=[
+            _distinct(F.when(F.col("sap_id") != "", F.col("sap_id"))).cast("long").alias("drivers"),
+            money_sum(F.col("gmv_raw")).alias("completed_gmv"),
+        ],
+    )
+    return out.select("month", "sap_contract_type", "drivers", "completed_trips", "completed_gmv", "share_of_trips")
