@@ -3,6 +3,7 @@ brute-force versions and held-out data."""
 
 from __future__ import annotations
 
+import datetime
 import math
 
 import pytest
@@ -35,13 +36,11 @@ def test_approx_unique_customers(spark, fact):
 
 
 def test_approx_fee_quantiles_rank_error(spark, fact):
-    done = [float(r.gmv_raw) for r in fact.where(F.col("status") == "COMPLETED").select("service_name", "gmv_raw").collect()
-            for _ in [0]]
     rows = approx.approx_fee_quantiles(fact).collect()
     by_service = {}
     for r in fact.where(F.col("status") == "COMPLETED").select("service_name", "gmv_raw").collect():
         by_service.setdefault(r.service_name, []).append(float(r.gmv_raw))
-    assert done
+    assert by_service and len(rows) == len(by_service)
     for r in rows:
         values = by_service[r.service_name]
         assert r.rows == len(values)
@@ -90,19 +89,20 @@ def test_forecast_is_seasonal_average(spark, fact):
     forecast = analytics.demand_forecast(orders, horizon_days=7, weeks=4).collect()
     assert len(forecast) == 7 * 24 * len({r.service_name for r in hourly})
     counts = {(r.date, r.hour, r.service_name): r.requests for r in hourly}
-    import datetime
-
-    for r in forecast[:50]:
-        past = [counts.get((r.forecast_date - datetime.timedelta(days=7 * k), r.hour, r.service_name), 0)
-                for k in range(1, 5)]
-        past = [p for k, p in zip(range(1, 5), past) if r.forecast_date - datetime.timedelta(days=7 * k) > last - datetime.timedelta(days=28)]
-        assert abs(r.forecast_requests - sum(past) / len(past)) < 1e-9
+    week = datetime.timedelta(days=7)
+    for r in forecast:
+        # the same weekday and hour in each of the last four weeks (0 if absent)
+        past = [counts.get((r.forecast_date - k * week, r.hour, r.service_name), 0) for k in range(1, 5)]
+        assert last < r.forecast_date <= last + week
+        assert abs(r.forecast_requests - sum(past) / 4) < 1e-9
 
 
 def test_cancel_model_is_calibrated_on_held_out_orders(spark, fact):
     scored = analytics.cancel_risk_model(fact)
     held = scored.where(~F.col("in_training")).agg(
-        F.avg("cancel_probability").alias("p"), F.avg(F.col("cancelled").cast("double")).alias("rate"), F.count("*").alias("n")
+        F.avg("cancel_probability").alias("p"),
+        F.avg(F.col("cancelled").cast("double")).alias("rate"),
+        F.count("*").alias("n"),
     ).first()
     assert held.n > 0
     assert abs(held.p - held.rate) < 0.05
