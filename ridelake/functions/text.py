@@ -50,15 +50,17 @@ def space_sql() -> str:
 _SPACE_SQL = sql_literal(UNICODE_SPACE)
 
 
-def clean_text_sql(column: str) -> str:
+def clean_text_sql(column: str, trimmed: str | None = None) -> str:
     """``clean_text`` as one SQL expression over a named column.
 
     Building the expression from SQL text takes one call into the JVM
     instead of dozens, which keeps plan construction fast for wide tables.
+    ``trimmed`` names a column that already holds the trimmed value, so the
+    trim is computed once per value instead of in every branch.
     """
     c = sql_name(column)
     ws = space_sql()
-    t = f"btrim({c}, {ws})"
+    t = sql_name(trimmed) if trimmed else f"btrim({c}, {ws})"
     t = f"CASE WHEN endswith({t}, '.0') THEN substr({t}, 1, length({t}) - 2) ELSE {t} END"
     t = f"btrim(CASE WHEN ({t}) IN ({sql_list(BLANK_MARKERS)}) THEN '' ELSE {t} END, {ws})"
     return f"CASE WHEN {c} IS NULL OR {c} IN ({sql_list(NULL_TOKENS)}) THEN '' ELSE {t} END"

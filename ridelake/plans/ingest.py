@@ -9,10 +9,13 @@ or the landed export table; both carry ``source_file`` and ``source_row``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.functions import clean_amount, clean_text
+from ridelake.functions import clean_amount, clean_text, trim_unicode
+from ridelake.functions.text import clean_text_sql
 from ridelake.operators import drop_full_duplicates, keep_first, keep_first_per_chunk
 from ridelake.sources import scan_csv_folder, table_exists, write_table
 from ridelake.specs import ATTRIBUTES, MONEY, ORDERS, TableSpec
@@ -37,9 +40,27 @@ def conform_columns(df: DataFrame, spec: TableSpec) -> list[Column]:
     return cols
 
 
-def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Rows conformed to the spec; extra columns are dropped."""
-    return df.select(*conform_columns(df, spec))
+def conform(df: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
+    """Rows conformed to the spec, followed by the ``keep`` columns; other
+    extra columns are dropped.
+
+    Text values are trimmed in a first projection and cleaned from the
+    trimmed value in a second one, so each value is trimmed once (Catalyst
+    keeps the two projections apart rather than repeat the trim).
+    """
+    present = set(df.columns)
+    text = [c for c in spec.columns if c in present and spec.kind(c) == "text"]
+    trimmed = {c: f"__trimmed_{i}" for i, c in enumerate(text)}
+    staged = df.select("*", *[trim_unicode(c).alias(t) for c, t in trimmed.items()])
+    cols = []
+    for c in spec.columns:
+        if c in trimmed:
+            cols.append(F.expr(clean_text_sql(c, trimmed[c])).alias(c))
+        elif c in present:
+            cols.append(clean_amount(c).alias(c))
+        else:
+            cols.append((F.lit(0).cast(MONEY) if spec.kind(c) == "money" else F.lit("")).alias(c))
+    return staged.select(*cols, *[F.col(k) for k in keep])
 
 
 def dedupe_lines(df: DataFrame, spec: TableSpec, chunk_rows: int | None = None) -> DataFrame:
@@ -76,8 +97,7 @@ def raw_attributes(lines: DataFrame, chunk_rows: int | None = None) -> DataFrame
 def clean_lines(lines: DataFrame, spec: TableSpec, keep: tuple[str, ...] = LINE_COLUMNS) -> DataFrame:
     """Every export line cleaned as the loader cleans it, not deduplicated,
     followed by the line columns in ``keep``."""
-    extra = [F.col(c) for c in keep if c in lines.columns]
-    return lines.select(*conform_columns(lines, spec), *extra)
+    return conform(lines, spec, keep=[c for c in keep if c in lines.columns])
 
 
 def ingest_folder(
