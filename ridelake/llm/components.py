@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,3 +47,16 @@ def connected_components(links: DataFrame, a: str, b: str, scratch: Scratch, nam
         step += 1
         now = scratch.save(_toward_smallest(now), f"{name}-{step}")
         scratch.drop(f"{name}-{step - 1}")
+
+
+def spanning_links(linked: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links that join what the symmetric matrix ``linked`` joins, one per vertex at most."""
+    label = np.arange(len(ids))
+    while True:
+        lower = np.minimum(label, np.where(linked, label, len(ids)).min(axis=1, initial=len(ids)))
+        lower = lower[lower]
+        if (lower == label).all():
+            break
+        label = lower
+    moved = np.flatnonzero(label != np.arange(len(ids)))
+    return ids[moved], ids[label[moved]]

@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridelake.llm.packed import deal, unpack
 from ridelake.llm.text_hash import Texts, batches, runs
 
 _TRIGGER = 32
@@ -39,35 +40,6 @@ _RANGE = [np.int64, np.int32, np.uint8]
 _SUFFIX = [np.uint64, np.int64, np.int32]
 
 
-def _pack(arrays: list[np.ndarray], kinds: list[type]) -> bytes:
-    raw = b"".join(np.ascontiguousarray(a, k).tobytes() for a, k in zip(arrays, kinds, strict=True))
-    return len(raw).to_bytes(8, "little") + pa.compress(raw, "zstd", asbytes=True)
-
-
-def _unpack(column: pa.ChunkedArray | pa.Array, kinds: list[type]) -> list[np.ndarray]:
-    """The arrays of all packed values of a column, each put end to end."""
-    parts: list[list[np.ndarray]] = [[np.zeros(0, k)] for k in kinds]
-    width = sum(np.dtype(k).itemsize for k in kinds)
-    for value in column:
-        data = value.as_py()
-        if data is None:
-            continue
-        size = int.from_bytes(data[:8], "little")
-        raw, at = pa.decompress(data[8:], size, "zstd", asbytes=True), 0
-        for part, k in zip(parts, kinds, strict=True):
-            part.append(np.frombuffer(raw, k, size // width, at))
-            at += part[-1].nbytes
-    return [np.concatenate(p) for p in parts]
-
-
-def _dealt(key: np.ndarray, count: int, arrays: list[np.ndarray], kinds: list[type]) -> dict[int, bytes]:
-    """The arrays packed for each bucket ``key % count``."""
-    bucket = (key % np.asarray(count, key.dtype)).astype(np.int64)
-    order = np.argsort(bucket, kind="stable")
-    cuts = np.searchsorted(bucket[order], np.arange(count + 1))
-    return {b: _pack([a[order[cuts[b] : cuts[b + 1]]] for a in arrays], kinds) for b in range(count) if cuts[b + 1] > cuts[b]}
-
-
 def _later(keys: list[np.ndarray], doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """An order by keys, document and start, and which entries in that order
     repeat the keys of an entry that starts earlier."""
@@ -114,8 +86,8 @@ def _parse(length: int, buckets: int) -> Callable:
             trigger, phrase, doc, start, n = (np.concatenate(x) for x in zip(*found, strict=True))
             order, later = _later([trigger.astype(np.uint64), phrase.astype(np.uint64)], doc, start)
             own, repeats = np.sort(order[~later]), order[later]
-            phrases = _dealt(trigger[own].astype(np.uint64), buckets, [x[own] for x in (trigger, phrase, doc, start, n)], _PHRASE)
-            settled = _dealt(doc[repeats], buckets, [x[repeats] for x in (doc, start, n)], _RANGE)
+            phrases = deal(trigger[own].astype(np.uint64), buckets, [x[own] for x in (trigger, phrase, doc, start, n)], _PHRASE)
+            settled = deal(doc[repeats], buckets, [x[repeats] for x in (doc, start, n)], _RANGE)
             keys = sorted({*phrases, *settled})
             yield pa.RecordBatch.from_pydict({"bucket": pa.array(keys, pa.int32()), "phrases": pa.array([phrases.get(b) for b in keys], pa.binary()), "settled": pa.array([settled.get(b) for b in keys], pa.binary())})
 
@@ -133,7 +105,7 @@ def _match_phrases(shards: int) -> Callable:
     """For each shard of documents: stretches to remove and phrases to compare further."""
 
     def match(table: pa.Table) -> pa.Table:
-        trigger, phrase, doc, start, n = _unpack(table["phrases"], _PHRASE)
+        trigger, phrase, doc, start, n = unpack(table["phrases"], _PHRASE)
         order, later = _later([trigger, phrase], doc, start)
         repeats, first = order[later], order[~later]
         same_trigger = trigger[first][1:] == trigger[first][:-1]
@@ -141,8 +113,8 @@ def _match_phrases(shards: int) -> Callable:
         groups = np.cumsum(np.append(True, ~same_trigger)) if len(first) else first
         several = np.isin(groups, groups[1:][other_phrase]) if len(first) else np.zeros(0, bool)
         open_ = first[several]
-        settled = [np.concatenate([a, b[repeats]]) for a, b in zip(_unpack(table["settled"], _RANGE), (doc, start, n), strict=True)]
-        gone, left = _dealt(settled[0], shards, settled, _RANGE), _dealt(doc[open_], shards, [x[open_] for x in (doc, start, n)], _RANGE)
+        settled = [np.concatenate([a, b[repeats]]) for a, b in zip(unpack(table["settled"], _RANGE), (doc, start, n), strict=True)]
+        gone, left = deal(settled[0], shards, settled, _RANGE), deal(doc[open_], shards, [x[open_] for x in (doc, start, n)], _RANGE)
         keys = sorted({*gone, *left})
         return pa.table({"shard": pa.array(keys, pa.int32()), "gone": pa.array([gone.get(b) for b in keys], pa.binary()), "open": pa.array([left.get(b) for b in keys], pa.binary())})
 
@@ -159,7 +131,7 @@ def _suffixes(length: int, buckets: int) -> Callable:
     """The suffixes of the open phrases of a shard, dealt by hash."""
 
     def expand(texts_: pa.Table, ranges: pa.Table) -> pa.Table:
-        doc, start, n = _unpack(ranges["open"], _RANGE)
+        doc, start, n = unpack(ranges["open"], _RANGE)
         order = np.argsort(doc, kind="stable")
         doc, start, n = doc[order], start[order], n[order].astype(np.int64)
         found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
@@ -177,7 +149,7 @@ def _suffixes(length: int, buckets: int) -> Callable:
                 begin = texts.bounds[text] + at
                 found.append((texts.hashes(begin, begin + length), ids[rows][text], at))
         suffix, doc, at = (np.concatenate(x) for x in zip(*found, strict=True))
-        packed = _dealt(suffix, buckets, [suffix, doc, at], _SUFFIX)
+        packed = deal(suffix, buckets, [suffix, doc, at], _SUFFIX)
         return pa.table({"bucket": pa.array([*packed], pa.int32()), "suffixes": pa.array([*packed.values()], pa.binary())})
 
     return expand
@@ -185,10 +157,10 @@ def _suffixes(length: int, buckets: int) -> Callable:
 
 def _match_suffixes(shards: int) -> Callable:
     def match(table: pa.Table) -> pa.Table:
-        suffix, doc, start = _unpack(table["suffixes"], _SUFFIX)
+        suffix, doc, start = unpack(table["suffixes"], _SUFFIX)
         order, later = _later([suffix], doc, start)
         repeats = order[later]
-        gone = _dealt(doc[repeats], shards, [doc[repeats], start[repeats], np.ones(len(repeats))], _RANGE)
+        gone = deal(doc[repeats], shards, [doc[repeats], start[repeats], np.ones(len(repeats))], _RANGE)
         return pa.table({"shard": pa.array([*gone], pa.int32()), "gone": pa.array([*gone.values()], pa.binary())})
 
     return match
@@ -198,7 +170,7 @@ def _cut(length: int) -> Callable:
     """The texts of a shard without the bytes of the given stretches."""
 
     def cut(texts_: pa.Table, ranges: pa.Table) -> pa.Table:
-        doc, start, n = _unpack(ranges["gone"], _RANGE)
+        doc, start, n = unpack(ranges["gone"], _RANGE)
         order = np.argsort(doc, kind="stable")
         doc, start, n = doc[order], start[order], n[order]
         low, high = _places(texts_, doc)
