@@ -52,8 +52,10 @@ def _ngrams(texts: Texts, rules: Rules) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit(docs: DataFrame, trusted: DataFrame, rules: Rules = Rules(), doc_id: str = "doc_id", text: str = "text") -> np.ndarray:
-    """The log-ratio of each bucket, with add-one smoothing.
+    """The log-ratio of each bucket.
 
+    One n-gram is added to each bucket of the raw counts and its share to the
+    trusted ones, so a bucket seen equally often in both has a ratio of 0.
     ``trusted`` has the ids of trusted documents in its column ``doc_id``; a
     hash order picks the sample. With no trusted document every ratio is 0.
     """
@@ -76,11 +78,12 @@ def fit(docs: DataFrame, trusted: DataFrame, rules: Rules = Rules(), doc_id: str
     rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
     counts = rows.mapInArrow(count, "bucket long, raw long, target long").groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target"))
     found = np.array([tuple(r) for r in counts.collect()], np.int64).reshape(-1, 3)
-    raw, target = np.ones(rules.buckets), np.ones(rules.buckets)
-    raw[found[:, 0]] += found[:, 1]
-    target[found[:, 0]] += found[:, 2]
     if not found[:, 2].any():
         return np.zeros(rules.buckets)
+    raw = np.ones(rules.buckets)
+    target = raw * found[:, 2].sum() / found[:, 1].sum()
+    raw[found[:, 0]] += found[:, 1]
+    target[found[:, 0]] += found[:, 2]
     return np.log(target / target.sum()) - np.log(raw / raw.sum())
 
 
