@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -57,7 +59,9 @@ def compact_amount(c: Column | str) -> Column:
     v = _col(c).cast("decimal(38,9)")
 
     def scaled(unit: int, suffix: str) -> Column:
-        r = F.round(v / F.lit(unit).cast("decimal(38,0)"), 1).cast("decimal(38,1)")
+        # Multiplied at full scale, the value is rounded once.
+        exact = F.round(v.try_cast("decimal(27,9)") * F.lit(Decimal(1) / unit), 1)
+        r = F.coalesce(exact, F.round(v / F.lit(unit).cast("decimal(38,0)"), 1)).cast("decimal(38,1)")
         return F.concat(F.regexp_replace(r.cast("string"), r"\.0$", ""), F.lit(suffix))
 
     return (

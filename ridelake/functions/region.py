@@ -52,18 +52,16 @@ def canonicalize(c: Column | str, rules=REGION_RULES, fallback: Column | None =
 
 
 def _fold_table() -> tuple[str, str]:
-    """Precomposed Latin letters and their unaccented base letters.
+    """Precomposed letters and their unaccented base letters.
 
-    Built by rule from Unicode decomposition (NFD minus combining marks) over
-    Latin-1 Supplement, Latin Extended-A/B and Latin Extended Additional,
-    which holds the Vietnamese letters.
+    Built by rule from Unicode decomposition (NFD minus combining marks) of
+    every letter that has a single base letter.
     """
     src, dst = [], []
-    ranges = list(range(0xC0, 0x250)) + list(range(0x1E00, 0x1F00))
-    for cp in ranges:
+    for cp in range(0xC0, 0x10000):
         ch = chr(cp)
         base = "".join(x for x in unicodedata.normalize("NFD", ch) if not unicodedata.combining(x))
-        if len(base) == 1 and base != ch:
+        if ch.isalpha() and len(base) == 1 and base != ch:
             src.append(ch)
             dst.append(base)
     return "".join(src), "".join(dst)

@@ -9,6 +9,7 @@ from ridelake.functions.text import _col, clean_text
 
 # year-month-day hour:minute:second, each field padded or not
 EXPORT_TIME_FORMAT = "yyyy-M-d H:m:s"
+_EXPORT_TIME = r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}$"
 
 
 def parse_export_time(c: Column | str) -> Column:
@@ -18,7 +19,7 @@ def parse_export_time(c: Column | str) -> Column:
     calendar times, '' and NULL) gives NULL instead of failing the job.
     The session time zone must be UTC for the wall-clock reading.
     """
-    return F.try_to_timestamp(_col(c), F.lit(EXPORT_TIME_FORMAT))
+    return F.when(_col(c).rlike(_EXPORT_TIME), F.try_to_timestamp(_col(c), F.lit(EXPORT_TIME_FORMAT)))
 
 
 def parse_raw_time(c: Column | str) -> Column:

@@ -164,21 +164,22 @@ RISK_FEATURES = ("service_name", "platform", "payment_method")
 
 
 def cancel_risk_training_rows(fact: DataFrame) -> DataFrame:
-    """Orders with known outcome and model inputs: service, request hour,
-    booking platform and payment method (missing and blank values are
-    categories of their own)."""
+    """Every order with the model's inputs: service, request hour, booking
+    platform and payment method (missing and blank values are categories of their
+    own; 24 stands for a missing hour). The label of an order still in process is
+    NULL."""
     def category(c: str):
         v = F.col(c)
         return F.when(v.isNull(), F.lit("(none)")).when(v == "", F.lit("(blank)")).otherwise(v).alias(c)
 
-    return fact.where(F.col("created_at").isNotNull()).select(
+    return fact.select(
         "order_id",
         "created_at",
         category("service_name"),
-        F.hour("created_at").alias("hour"),
+        F.coalesce(F.hour("created_at"), F.lit(24)).alias("hour"),
         category("platform"),
         category("payment_method"),
-        is_cancelled().cast("double").alias("label"),
+        F.when(F.col("status") != "IN_PROCESS", is_cancelled().cast("double")).alias("label"),
     )
 
 
@@ -197,22 +198,23 @@ def cancel_risk_pipeline() -> Pipeline:
 
 def cancel_risk_model(fact: DataFrame, train_share: float = 0.8) -> DataFrame:
     """Cancellation probability of every order from a logistic regression
-    trained on the earlier ``train_share`` of orders by request time.
+    trained on the earlier ``train_share`` of orders by request time, as far as
+    their outcome is known.
 
-    Returns each order's inputs, ``cancel_probability``, its actual outcome
-    and whether it was in the training period.
+    Returns each order's inputs (hour NULL if unknown), ``cancel_probability``,
+    its actual outcome (NULL while in process) and whether it was trained on.
     """
     # the model makes several passes over its input: cut the lineage once,
     # into the cluster's checkpoint folder
     rows = cancel_risk_training_rows(fact).withColumn("_t", F.unix_seconds("created_at")).checkpoint(eager=True)
     cutoff = rows.agg(F.percentile_approx("_t", train_share, 10_000)).first()[0]
-    rows = rows.withColumn("in_training", F.col("_t") <= F.lit(cutoff))
+    rows = rows.withColumn("in_training", F.coalesce((F.col("_t") <= F.lit(cutoff)) & F.col("label").isNotNull(), F.lit(False)))
     model = cancel_risk_pipeline().fit(rows.where(F.col("in_training")))
     scored = model.transform(rows)
     return scored.select(
         "order_id",
         "service_name",
-        F.col("hour").cast("int").alias("hour"),
+        F.when(F.col("hour") < 24, F.col("hour").cast("int")).alias("hour"),
         "platform",
         "payment_method",
         vector_to_array("probability")[1].alias("cancel_probability"),

@@ -75,7 +75,10 @@ def approx_top_pickup_addresses(raw_orders: DataFrame, min_share: float = 0.01)
 
 
 def sampled_orders(fact: DataFrame, fraction: float = 0.01, seed: int = 20260101) -> DataFrame:
-    """A repeatable Bernoulli sample: each row kept with probability ``fraction``."""
-    return fact.select("order_id", "service_name", "status", "gmv_raw").sample(
-        withReplacement=False, fraction=fraction, seed=seed
-    )
+    """A repeatable sample: each order is kept with probability ``fraction``.
+
+    A seeded hash of the order decides, so the sample doesn't depend on how the
+    rows are partitioned.
+    """
+    chosen = F.pmod(F.xxhash64(F.lit(seed), "order_id"), F.lit(1_000_000)) < fraction * 1_000_000
+    return fact.where(chosen).select("order_id", "service_name", "status", "gmv_raw")

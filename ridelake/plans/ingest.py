@@ -20,6 +20,9 @@ from ridelake.operators import drop_full_duplicates, keep_first, keep_first_per_
 from ridelake.sources import scan_csv_folder, table_exists, write_table
 from ridelake.specs import ATTRIBUTES, MONEY, ORDERS, TableSpec
 
+# Whether the file of a line has the key column.
+KEYED = "_keyed"
+
 LINE_COLUMNS = ("source_file", "source_row", "exported_at")
 
 # Data lines per chunk when loading file by file in fixed-size chunks.
@@ -68,9 +71,17 @@ def dedupe_lines(df: DataFrame, spec: TableSpec, chunk_rows: int | None = None)
 
     With ``chunk_rows`` the key is unique only within each chunk of each file,
     as a loader reading fixed-size chunks leaves it. Without the key column,
-    rows equal in every data column are dropped instead.
+    rows equal in every data column are dropped instead; lines marked as coming
+    from a file without it are compared within their file.
     """
     key = spec.key_column
+    if KEYED in df.columns:
+        plain = df.drop(KEYED)
+        if key not in df.columns:
+            return drop_full_duplicates(plain, [c for c in plain.columns if c not in ("source_row", "exported_at")])
+        keyed = dedupe_lines(df.where(F.col(KEYED)).drop(KEYED), spec, chunk_rows)
+        others = df.where(~F.col(KEYED)).drop(KEYED)
+        return keyed.unionByName(drop_full_duplicates(others, [c for c in others.columns if c not in ("source_row", "exported_at")]))
     if key not in df.columns:
         data_cols = [c for c in df.columns if c not in LINE_COLUMNS]
         return drop_full_duplicates(df, data_cols)
@@ -116,7 +127,7 @@ def ingest_folder(
     before anything is read or written.
     """
     spec.validate()
-    lines = scan_csv_folder(spark, folder, spec.rename, multi_line=multi_line)
+    lines = scan_csv_folder(spark, folder, spec.rename, multi_line=multi_line, mark=(spec.key_column, KEYED))
     if lines is None:
         return False
     write_table(load_lines(lines, spec, chunk_rows), root, spec.name)

@@ -32,14 +32,19 @@ DAILY_KPI_TABLE = "daily_kpis"
 def full_refresh(spark: SparkSession, orders_folder: str, attributes_folder: str, root: str) -> DataFrame:
     """Load both export folders, rebuild the order fact and the daily KPIs.
 
-    A folder without CSV files leaves its raw table as it was. Each table is
+    A folder without CSV files leaves its raw table as it was; one never loaded
+    counts as empty. Each table is
     replaced whole; the KPIs are computed from the fact table as written.
     Returns the daily KPI table as written.
     """
     use_utc(spark)
     ingest.ingest_folder(spark, orders_folder, root, ORDERS)
     ingest.ingest_folder(spark, attributes_folder, root, ATTRIBUTES)
-    fact = models.order_fact(read_table(spark, root, ORDERS.name), read_table(spark, root, ATTRIBUTES.name))
+    orders, attributes = (
+        read_table(spark, root, spec.name) if table_exists(spark, root, spec.name) else spark.createDataFrame([], spec.schema)
+        for spec in (ORDERS, ATTRIBUTES)
+    )
+    fact = models.order_fact(orders, attributes)
     write_table(fact, root, FACT_TABLE)
     write_table(kpis.daily_kpis(read_table(spark, root, FACT_TABLE)), root, DAILY_KPI_TABLE)
     return read_table(spark, root, DAILY_KPI_TABLE)
@@ -47,10 +52,12 @@ def full_refresh(spark: SparkSession, orders_folder: str, attributes_folder: str
 
 def write_fact_by_date(fact: DataFrame, root: str, name: str = "order_fact_by_date") -> DataFrame:
     """Write the fact partitioned by ``order_date`` (NULL dates in their own
-    partition); a rewrite replaces every partition. Returns the table read
-    back whole."""
+    partition); a rewrite replaces every partition. Rows are dealt by date first,
+    so a date gets a few files rather than one from each task. Returns the table
+    read back whole."""
     spark = fact.sparkSession
-    write_table(models.with_order_date(fact), root, name, partition_by=["order_date"])
+    dated = models.with_order_date(fact).hint("rebalance", "order_date")
+    write_table(dated, root, name, partition_by=["order_date"])
     return read_table(spark, root, name).withColumn("order_date", F.col("order_date").cast("date"))
 
 
@@ -172,10 +179,13 @@ ATTRIBUTE_LINES = "attribute_lines"
 BATCH_COLUMN = "_batch"
 
 
-def touched_dates(new_order_lines: DataFrame, new_attribute_lines: DataFrame, fact: DataFrame) -> DataFrame:
+def touched_dates(new_order_lines: DataFrame, order_lines: DataFrame, new_attribute_lines: DataFrame, fact: DataFrame) -> DataFrame:
     """Order dates whose KPIs new lines can change (NULL included): request
-    dates of new order lines and dates of orders named by new attribute lines."""
-    from_orders = new_order_lines.select(F.to_date(parse_raw_time("create_time")).alias("order_date"))
+    dates of all lines of the new lines' orders, as a new line may take the place
+    of one on another date, and dates of orders named by new attribute lines."""
+    named = new_order_lines.select(F.col("order_id").alias("named")).distinct()
+    lines = order_lines.join(named, F.col("order_id").eqNullSafe(F.col("named")), "left_semi")
+    from_orders = lines.select(F.to_date(parse_raw_time("create_time")).alias("order_date"))
     attr_ids = new_attribute_lines.select(clean_text("order_id").alias("order_id")).distinct()
     from_attrs = (
         models.with_order_date(fact).join(attr_ids, "order_id", "left_semi").select("order_date")
@@ -213,10 +223,15 @@ def update_daily_kpis(
     use_utc(spark)
     _write_batch_lines(new_order_lines, root, ORDER_LINES, batch_id)
     _write_batch_lines(new_attribute_lines, root, ATTRIBUTE_LINES, batch_id)
-    orders = ingest.raw_orders(read_table(spark, root, ORDER_LINES).drop(BATCH_COLUMN))
-    attrs = models.staged_attributes(ingest.raw_attributes(read_table(spark, root, ATTRIBUTE_LINES).drop(BATCH_COLUMN)))
+    order_lines, attribute_lines = (
+        # the schema is given as a first batch without lines leaves no file to infer it from
+        read_table(spark, root, name, lines.withColumn(BATCH_COLUMN, F.lit(batch_id)).schema).drop(BATCH_COLUMN)
+        for name, lines in ((ORDER_LINES, new_order_lines), (ATTRIBUTE_LINES, new_attribute_lines))
+    )
+    orders = ingest.raw_orders(order_lines)
+    attrs = models.staged_attributes(ingest.raw_attributes(attribute_lines))
     fact = models.order_fact(orders, attrs)
-    dates = F.broadcast(touched_dates(new_order_lines, new_attribute_lines, fact))
+    dates = F.broadcast(touched_dates(new_order_lines, order_lines, new_attribute_lines, fact))
     dated = models.with_order_date(fact)
     fresh = kpis.daily_kpis(dated.join(dates, dated["order_date"].eqNullSafe(dates["order_date"]), "left_semi"))
     if table_exists(spark, root, DAILY_KPI_TABLE):
@@ -229,15 +244,14 @@ def update_daily_kpis(
 
 # --- validated load ----------------------------------------------------------------------
 
-VALIDATED_TABLE = "raw_orders_validated"
 QUARANTINE_TABLE = "orders_quarantine"
 
 
 def load_with_quarantine(lines: DataFrame, root: str) -> DataFrame:
-    """Write passing lines (cleaned) to the validated table and failing lines
+    """Write passing lines (cleaned) to the raw orders table and failing lines
     with the first rule they break to the quarantine table; every line goes
     to exactly one of them. Returns the quarantine table."""
     spark = lines.sparkSession
-    write_table(quality.passing_lines(lines), root, VALIDATED_TABLE)
+    write_table(quality.passing_lines(lines).select(*ORDERS.columns), root, ORDERS.name)
     write_table(quality.quarantine(lines), root, QUARANTINE_TABLE)
     return read_table(spark, root, QUARANTINE_TABLE)

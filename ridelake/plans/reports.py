@@ -141,7 +141,8 @@ def revenue_summary(fact: DataFrame) -> DataFrame:
         .groupBy(*DATE_SERVICE)
         .agg(
             money_sum(F.col("gmv_raw")).alias("gmv"),
-            money_sum(F.col("gmv_raw") - F.col("real_pay_raw")).alias("discount_amount"),
+            # narrower decimals, so that the difference keeps all nine places
+            money_sum(F.col("gmv_raw").try_cast("decimal(30,9)") - F.col("real_pay_raw").try_cast("decimal(30,9)")).alias("discount_amount"),
             money_sum(F.when(is_done(), F.col("real_pay_raw"))).alias("net_revenue"),
         )
     )

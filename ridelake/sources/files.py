@@ -29,7 +29,8 @@ def exists(spark: SparkSession, path: str) -> bool:
 def list_files(spark: SparkSession, folder: str, suffix: str) -> list[str]:
     """Files directly in ``folder`` whose name ends with ``suffix``, by name.
 
-    Sub-folders are not searched. A missing folder holds no files.
+    Sub-folders are not searched. A missing folder holds no files. A file that
+    Spark would skip for its name is an error, so that no line is lost.
     """
     fs, p = _path(spark, folder)
     if not fs.exists(p):
@@ -38,7 +39,9 @@ def list_files(spark: SparkSession, folder: str, suffix: str) -> list[str]:
     for st in fs.listStatus(p):
         if st.isFile():
             name = st.getPath().getName()
-            if name.endswith(suffix) and not name.startswith((".", "_")):
+            if name.endswith(suffix):
+                if name.startswith((".", "_")):
+                    raise ValueError(f"{st.getPath()}: Spark's readers skip files whose name starts with '.' or '_'; rename it")
                 found.append(st.getPath().toString())
     return sorted(found, key=lambda s: s.rsplit("/", 1)[-1])
 
@@ -68,7 +71,9 @@ def read_header(spark: SparkSession, path: str, max_chars: int = 1 << 20) -> lis
     """Header names of one CSV file, exactly as written, without a BOM.
 
     Reads only the first record; quoted names may contain commas or line
-    breaks. An empty file has no header.
+    breaks. The first line that isn't blank is the header, as for Spark's CSV
+    reader; a file without one has no header. A quote that stays open for
+    ``max_chars`` is an error.
     """
     jvm = spark.sparkContext._jvm
     fs, p = _path(spark, path)
@@ -80,9 +85,13 @@ def read_header(spark: SparkSession, path: str, max_chars: int = 1 << 20) -> lis
             line = reader.readLine()
             if line is None:
                 break
+            if not text and not line.removeprefix(BOM).strip():
+                continue
             text = text + line if not text else text + "\n" + line
             if text.count('"') % 2 == 0:
                 break
+        if text.count('"') % 2:
+            raise ValueError(f"{path}: malformed header, a quote is not closed")
     finally:
         stream.close()
     if text.startswith(BOM):
