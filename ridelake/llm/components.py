@@ -60,3 +60,18 @@ def spanning_links(linked: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.
         label = lower
     moved = np.flatnonzero(label != np.arange(len(ids)))
     return ids[moved], ids[label[moved]]
+
+
+def spanning_forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same components as those of the links from ``a`` to ``b``, with one
+    link for each vertex, to the smallest of its component, which has none."""
+    ids, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    x, y = ends.reshape(2, -1)
+    label = np.arange(len(ids))
+    while (label[x] != label[y]).any():
+        lower = np.minimum(label[x], label[y])
+        np.minimum.at(label, np.maximum(label[x], label[y]), lower)
+        while (label[label] != label).any():
+            label = label[label]
+    moved = np.flatnonzero(label != np.arange(len(ids)))
+    return ids[moved], ids[label[moved]]

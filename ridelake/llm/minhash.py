@@ -4,7 +4,8 @@ A document is the set of its word shingles. A table key joins many minhashes, so
 that only similar sets meet, and many tables are needed so that they do meet.
 Here the keys are made from two small collections of minhash groups: every pair
 of a group from the first and one from the second is a table, so ``groups``
-squared tables cost only 2 * ``groups`` * ``rows`` minhashes.
+squared tables cost only 2 * ``groups`` * ``rows`` minhashes. Keys are dealt to tasks
+by their first half, so two documents meet in ``groups`` tasks at most.
 
 Documents that share a key form clusters of candidates. Within a cluster, equal
 sets are linked at once, and the distinct ones are compared in full, block by
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.llm.components import connected_components, spanning_links
+from ridelake.llm.components import connected_components, spanning_forest, spanning_links
 from ridelake.llm.packed import deal, unpack
 from ridelake.llm.scratch import Scratch
 from ridelake.llm.text_hash import Texts, batches, mix
@@ -72,8 +73,8 @@ def shingles(texts: Texts, words: int) -> tuple[np.ndarray, np.ndarray]:
     return found[new], text_of[new]
 
 
-def _table_keys(found: np.ndarray, starts: np.ndarray, how: Similarity) -> np.ndarray:
-    """The keys of each set in all tables, one row for each set."""
+def _table_keys(found: np.ndarray, starts: np.ndarray, how: Similarity) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of each set in all tables, one row for each set, and their first halves."""
     factors = np.random.default_rng(97).integers(1, 2**63, (2, how.groups, how.rows), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
     sides = np.zeros((2, how.groups, len(starts)), np.uint64)
     for side in range(2):
@@ -81,18 +82,25 @@ def _table_keys(found: np.ndarray, starts: np.ndarray, how: Similarity) -> np.nd
             for factor in factors[side, group]:
                 sides[side, group] = mix(sides[side, group] * np.uint64(3) + np.minimum.reduceat(found * factor, starts))
             sides[side, group] += np.uint64(group)
-    return mix(sides[0][:, None] * np.uint64(3) + sides[1][None]).reshape(-1, len(starts)).T
+    keys = mix(sides[0][:, None] * np.uint64(3) + sides[1][None]).reshape(-1, len(starts)).T
+    return keys, np.repeat(sides[0], how.groups, axis=0).T
 
 
 def _heads(key: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The entry with the smallest document for each key, and links of all others to it."""
+    """One entry for each key, and links that join all documents with a common key."""
     order = np.lexsort((doc, key))
     new = np.ones(len(order), bool)
     new[1:] = key[order][1:] != key[order][:-1]
     head = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))] if len(order) else order
-    links = np.stack([doc[order[~new]], doc[head[~new]]])
-    links = np.unique(links[:, links[0] != links[1]], axis=1)
-    return order[new], links[0], links[1]
+    return order[new], *spanning_forest(doc[order[~new]], doc[head[~new]])
+
+
+def _first_of_group(doc: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Each document, or what it is linked to by the links from ``a`` (sorted) to ``b``."""
+    if not len(a):
+        return doc
+    place = np.minimum(np.searchsorted(a, doc), len(a) - 1)
+    return np.where(a[place] == doc, b[place], doc)
 
 
 def _sketch(how: Similarity, buckets: int):
@@ -108,15 +116,16 @@ def _sketch(how: Similarity, buckets: int):
                 some = np.flatnonzero(counts)
                 starts = (np.cumsum(counts) - counts)[some]
                 sums = np.zeros((2, len(texts)), np.uint64)
-                key, doc = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+                key, half, doc = np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
                 if len(some):
                     sums[0, some], sums[1, some] = np.add.reduceat(found, starts), np.add.reduceat(mix(found), starts)
-                    keys = _table_keys(found, starts, how)
-                    key, doc = keys.reshape(-1), np.repeat(own[some], keys.shape[1])
+                    keys, halves = _table_keys(found, starts, how)
+                    key, half, doc = keys.reshape(-1), halves.reshape(-1), np.repeat(own[some], keys.shape[1])
                 heads, a, b = _heads(key, doc)
                 heads = np.sort(heads)
+                stands = _first_of_group(doc[heads], a, b)
                 parts = [
-                    deal(key[heads], buckets, [key[heads], doc[heads]], _KEY),
+                    deal(half[heads], buckets, [key[heads], stands], _KEY),
                     deal(a, buckets, [a, b], _LINK),
                     deal(own, buckets, [own, counts, sums[0].view(np.int64), sums[1].view(np.int64)], _SET),
                 ]
@@ -129,7 +138,7 @@ def _sketch(how: Similarity, buckets: int):
 def _match(table: pa.Table) -> pa.Table:
     _, a, b = _heads(*unpack(table["keys"], _KEY))
     old = unpack(table["links"], _LINK)
-    links = np.unique(np.stack([np.append(old[0], a), np.append(old[1], b)]), axis=1)
+    links = spanning_forest(np.append(old[0], a), np.append(old[1], b))
     sets = unpack(table["sets"], _SET)
     none = [pa.nulls(len(links[0]), pa.int64())] * 3
     columns = [pa.concat_arrays([pa.array(x), pa.array(y)]) for x, y in zip(sets, [links[0], *none], strict=True)]
