@@ -2,8 +2,9 @@
 
 Each function takes a ``SparkSession`` and the folder holding the export
 tables (``ride_orders``, ``order_attributes``, ``shifts``) and returns the
-job's result as a DataFrame. Jobs that write tables put them in a fresh
-folder under the cluster's shared folder (``spark.checkpoint.dir``). The
+job's result as a DataFrame. The order fact and the daily KPIs replace their
+tables under ``session.tables_dir``; other jobs that write tables put them in a
+fresh folder under the cluster's shared folder (``spark.checkpoint.dir``). The
 loaders read the landed export lines, which hold exactly the text of the CSV
 export files together with each line's file name and position, so they give
 the same tables as loading the CSV folders with
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ridelake import functions, operators
 from ridelake.plans import analytics, approx, ingest, kpis, loads, models, quality, reports
-from ridelake.session import run_dir, use_utc
+from ridelake.session import run_dir, tables_dir, use_utc
 from ridelake.sources import create_view, exports, read_table, write_table
 from ridelake.sources import materialize_table as materialize_table_as
 from ridelake.specs import ORDERS
@@ -53,21 +54,21 @@ def daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_fact_table(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the order fact table in full and return it."""
-    root = run_dir(spark, "order-fact")
+    root = tables_dir(spark)
     write_table(order_fact(spark, folder), root, loads.FACT_TABLE)
     return read_table(spark, root, loads.FACT_TABLE)
 
 
 def order_fact_deduped_table(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the order fact table (one attribute row per order) and return it."""
-    root = run_dir(spark, "order-fact-deduped")
+    root = tables_dir(spark)
     write_table(order_fact_deduped(spark, folder), root, loads.FACT_TABLE)
     return read_table(spark, root, loads.FACT_TABLE)
 
 
 def daily_kpi_table(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the daily KPI table in full and return it."""
-    root = run_dir(spark, "daily-kpis")
+    root = tables_dir(spark)
     write_table(daily_kpis(spark, folder), root, loads.DAILY_KPI_TABLE)
     return read_table(spark, root, loads.DAILY_KPI_TABLE)
 

@@ -1,7 +1,7 @@
 """Table-writing jobs: full refresh, incremental and merge loads, hand-offs.
 
 Tables live under a root folder shared by the cluster (see
-``sources.tables``). Every full write is staged and swapped in one step, so a
+``sources.tables``). Every full write replaces its table in one step, so a
 job that dies half-way leaves the previous table readable and a rerun
 produces exactly one copy of every row.
 """
@@ -118,7 +118,7 @@ def merge_best_attributes(current: DataFrame | None, lines: DataFrame) -> DataFr
 
 
 def merge_into_table(root: str, name: str, merged: DataFrame) -> DataFrame:
-    """Replace table ``name`` with a merge result (staged, then swapped)."""
+    """Replace table ``name`` with a merge result in one step."""
     write_table(merged, root, name)
     return read_table(merged.sparkSession, root, name)
 
@@ -193,6 +193,10 @@ def touched_dates(new_order_lines: DataFrame, order_lines: DataFrame, new_attrib
     return from_orders.unionByName(from_attrs).distinct()
 
 
+def _batches_path(root: str, name: str) -> str:
+    return f"{root.rstrip('/')}/{name}/batches"
+
+
 def _write_batch_lines(lines: DataFrame, root: str, name: str, batch_id: str) -> None:
     """Store a batch of lines under its own partition; a replayed batch
     replaces its partition instead of adding the lines twice."""
@@ -201,7 +205,7 @@ def _write_batch_lines(lines: DataFrame, root: str, name: str, batch_id: str) ->
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BATCH_COLUMN)
-        .parquet(f"{root.rstrip('/')}/{name}/current")
+        .parquet(_batches_path(root, name))
     )
 
 
@@ -225,7 +229,7 @@ def update_daily_kpis(
     _write_batch_lines(new_attribute_lines, root, ATTRIBUTE_LINES, batch_id)
     order_lines, attribute_lines = (
         # the schema is given as a first batch without lines leaves no file to infer it from
-        read_table(spark, root, name, lines.withColumn(BATCH_COLUMN, F.lit(batch_id)).schema).drop(BATCH_COLUMN)
+        spark.read.schema(lines.withColumn(BATCH_COLUMN, F.lit(batch_id)).schema).parquet(_batches_path(root, name)).drop(BATCH_COLUMN)
         for name, lines in ((ORDER_LINES, new_order_lines), (ATTRIBUTE_LINES, new_attribute_lines))
     )
     orders = ingest.raw_orders(order_lines)

@@ -29,3 +29,9 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/ridelake/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def tables_dir(spark: SparkSession) -> str:
+    """The root of the tables that the jobs keep: the session's
+    ``ridelake.tables.root``, or a fixed folder under the shared folder."""
+    return spark.conf.get("ridelake.tables.root", None) or f"{shared_dir(spark)}/ridelake/tables"

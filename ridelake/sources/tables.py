@@ -1,11 +1,11 @@
 """Table sinks and sources: Parquet tables under a shared root folder.
 
-A table ``name`` under ``root`` lives in ``root/name/current``. A full write
-first stages the new rows in ``root/name/_staging/<run>`` and only then swaps
-them in with two renames, so a reader sees the previous rows or the new rows,
-never a mix, and a write stopped half-way leaves the table as it was. The
-replaced rows move to ``root/name/_replaced/<run>`` for rollback; pruning them
-is left to the retention policy of the warehouse.
+Every full write of a table ``name`` under ``root`` makes a version of its own,
+``root/name/versions/_version=<version>``. The version counts from the moment its
+name stands in the list ``root/name/commits``, which one small file adds to. So a
+reader sees the previous rows or the new rows, never a mix; one that began before
+a replacement still finishes; and a write stopped half-way leaves the table as it
+was. Pruning old versions is left to the retention policy of the warehouse.
 """
 
 from __future__ import annotations
@@ -13,17 +13,37 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridelake.sources import files
 
+#: Property of catalog tables that this library registered.
+_OWN = "ridelake.registered"
 
-def table_path(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}/current"
+
+def _folder(root: str, name: str, part: str) -> str:
+    return f"{root.rstrip('/')}/{name}/{part}"
+
+
+def _latest(spark: SparkSession, root: str, name: str) -> str | None:
+    """The version that counts, or None if the table was never written."""
+    commits = _folder(root, name, "commits")
+    if not files.exists(spark, commits):
+        return None
+    return spark.read.schema("value string").text(commits).agg(F.max("value")).first()[0]
+
+
+def table_path(spark: SparkSession, root: str, name: str) -> str:
+    """The folder of the table's latest version."""
+    version = _latest(spark, root, name)
+    if version is None:
+        raise FileNotFoundError(f"no table {name!r} under {root}")
+    return _folder(root, name, f"versions/_version={version}")
 
 
 def table_exists(spark: SparkSession, root: str, name: str) -> bool:
-    return files.exists(spark, table_path(root, name))
+    return _latest(spark, root, name) is not None
 
 
 def write_table(
@@ -35,29 +55,26 @@ def write_table(
 ) -> str:
     """Write ``df`` as table ``name``; ``overwrite`` replaces it in one step.
 
-    ``append`` adds the rows through Spark's commit protocol, which publishes
-    the new files only when the whole job succeeds.
+    ``append`` adds the rows to the latest version through Spark's commit
+    protocol, which publishes the new files only when the whole job succeeds.
+    Returns the folder written to.
     """
-    spark = df.sparkSession
-    current = table_path(root, name)
-    if mode == "append" and files.exists(spark, current):
-        writer = df.write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(current)
-        return current
     if mode not in ("overwrite", "append"):
         raise ValueError(f"unknown write mode {mode!r}")
-    run = uuid.uuid4().hex
-    staging = f"{root.rstrip('/')}/{name}/_staging/{run}"
-    writer = df.write.mode("errorifexists")
+    spark = df.sparkSession
+    latest = _latest(spark, root, name)
+    adds = mode == "append" and latest is not None
+    number = int(latest[1:11]) + 1 if latest else 1
+    version = latest if adds else f"v{number:010d}-{uuid.uuid4().hex}"
+    path = _folder(root, name, f"versions/_version={version}")
+    writer = df.write.mode("append" if adds else "errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(staging)
-    if files.exists(spark, current):
-        files.rename(spark, current, f"{root.rstrip('/')}/{name}/_replaced/{run}")
-    files.rename(spark, staging, current)
-    return current
+    writer.parquet(path)
+    if not adds:
+        commit = spark.range(1).coalesce(1).select(F.lit(version).alias("value"))
+        commit.write.mode("append").text(_folder(root, name, "commits"))
+    return path
 
 
 def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
@@ -65,16 +82,24 @@ def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType |
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(root, name))
+    return reader.parquet(table_path(spark, root, name))
 
 
 def register_table(spark: SparkSession, root: str, name: str, table: str | None = None) -> DataFrame:
-    """Register the table's current folder in the session catalog under a
-    name, so SQL and ``spark.table`` can read it by name; returns it."""
+    """Register the table's latest version in the session catalog under a
+    name, so SQL and ``spark.table`` can read it by name; returns it.
+
+    A catalog table of that name is replaced only if this function made it; any
+    other one is an error.
+    """
     table = table or name
-    path = table_path(root, name).replace("'", "\\'")
-    spark.sql(f"DROP TABLE IF EXISTS `{table}`")
-    spark.sql(f"CREATE TABLE `{table}` USING parquet LOCATION '{path}'")
+    path = table_path(spark, root, name).replace("'", "\\'")
+    if spark.catalog.tableExists(f"`{table}`"):
+        properties = {r.key for r in spark.sql(f"SHOW TBLPROPERTIES `{table}`").collect()}
+        if _OWN not in properties:
+            raise ValueError(f"the catalog has another table {table!r}")
+        spark.sql(f"DROP TABLE `{table}`")  # its files stay, as it has a location of its own
+    spark.sql(f"CREATE TABLE `{table}` USING parquet LOCATION '{path}' TBLPROPERTIES ('{_OWN}' = 'true')")
     return spark.table(table)
 
 
@@ -96,15 +121,16 @@ def create_view(df: DataFrame, name: str) -> DataFrame:
 
 
 def create_table_view(spark: SparkSession, root: str, name: str, view: str, where: str | None = None) -> DataFrame:
-    """A SQL view over the current files of a table, optionally filtered.
+    """A SQL view over the latest version of a table, optionally filtered.
 
-    The view resolves the table's folder on every read, so a reload of the
-    table shows through without redefining the view.
+    The view looks up the version on every read, so a reload of the table shows
+    through without redefining the view; other versions are pruned as partitions.
     """
-    path = table_path(root, name).replace("`", "``")
-    sql = f"CREATE OR REPLACE TEMPORARY VIEW `{view}` AS SELECT * FROM parquet.`{path}`"
+    versions, commits = (_folder(root, name, part).replace("`", "``") for part in ("versions", "commits"))
+    sql = f"CREATE OR REPLACE TEMPORARY VIEW `{view}` AS SELECT * EXCEPT (_version) FROM parquet.`{versions}`"
+    sql += f" WHERE _version = (SELECT max(value) FROM text.`{commits}`)"
     if where:
-        sql += f" WHERE {where}"
+        sql += f" AND ({where})"
     spark.sql(sql)
     return spark.table(view)
 

@@ -14,6 +14,7 @@ from ridelake.sources import (
     create_table_view,
     header_table,
     read_table,
+    register_table,
     scan_csv_folder,
     write_table,
 )
@@ -145,6 +146,44 @@ def test_view_follows_reload(spark, scratch):
     assert [r.order_id for r in spark.table("done_orders").collect()] == ["3"]
 
 
+def test_view_of_a_table_replaced_by_an_empty_one(spark, scratch):
+    rows = spark.createDataFrame([("1", "COMPLETED")], "order_id string, status string")
+    write_table(rows, scratch, ORDERS.name)
+    create_table_view(spark, scratch, ORDERS.name, "any_orders")
+    write_table(rows.limit(0), scratch, ORDERS.name)
+    assert spark.table("any_orders").columns == ["order_id", "status"]
+    assert spark.table("any_orders").count() == 0
+
+
+def test_reader_opened_before_a_replacement_finishes(spark, scratch):
+    write_table(spark.range(3), scratch, "t")
+    opened = read_table(spark, scratch, "t")
+    write_table(spark.range(5), scratch, "t")
+    assert opened.count() == 3
+    assert read_table(spark, scratch, "t").count() == 5
+    # a table can be replaced by rows computed from itself
+    write_table(read_table(spark, scratch, "t").where("id > 0"), scratch, "t")
+    assert read_table(spark, scratch, "t").count() == 4
+
+
+def test_version_without_commit_does_not_count(spark, scratch):
+    """As after a writer that stopped between the rows and the commit."""
+    path = write_table(spark.range(3), scratch, "t")
+    spark.range(9).write.parquet(path[: path.index("_version=")] + "_version=v0000000002-stopped")
+    assert read_table(spark, scratch, "t").count() == 3
+
+
+def test_registering_leaves_other_tables_alone(spark, scratch):
+    write_table(spark.range(3), scratch, "t")
+    spark.sql(f"CREATE TABLE not_ours USING parquet LOCATION '{scratch}/elsewhere' AS SELECT 1 AS x")
+    try:
+        with pytest.raises(ValueError):
+            register_table(spark, scratch, "t", "not_ours")
+        assert spark.table("not_ours").columns == ["x"]
+    finally:
+        spark.sql("DROP TABLE not_ours")
+
+
 def test_append_and_partitioned_write(spark, scratch):
     df = spark.createDataFrame([("a", 1)], "k string, v int")
     write_table(df, scratch, "t")
