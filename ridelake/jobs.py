@@ -206,7 +206,9 @@ def enrich_left_join(spark: SparkSession, folder: str) -> DataFrame:
         F.col("source_row").alias("a_source_row"),
         "platform",
     )
-    joined = o.join(a, "order_id", "left")
+    # lines without an order number match nothing, so they need no shuffle
+    joined = o.where(F.col("order_id").isNotNull()).join(a, "order_id", "left")
+    joined = joined.unionByName(o.where(F.col("order_id").isNull()), allowMissingColumns=True)
     return joined.select("o_source_file", "o_source_row", "a_source_file", "a_source_row", "platform")
 
 

@@ -130,12 +130,13 @@ def hourly_requests(orders: DataFrame) -> DataFrame:
     )
 
 
-def demand_forecast(orders: DataFrame, horizon_days: int = 7, weeks: int = 4) -> DataFrame:
+def demand_forecast(orders: DataFrame, horizon_days: int = 7, half_life_weeks: float = 4.0) -> DataFrame:
     """Requests per hour and service for the ``horizon_days`` after the history.
 
-    Seasonal-average model: the forecast for a future hour is the mean of the
-    requests in the same weekday and hour over the last ``weeks`` weeks of the
-    history (hours without requests count as 0).
+    Seasonal-average model: the forecast for a future hour is the weighted mean
+    of the requests in the same weekday and hour over the whole history (hours
+    without requests count as 0). A week's weight halves every
+    ``half_life_weeks`` weeks of age.
     """
     hourly = hourly_requests(orders)
     # the last day of the history is one scalar, read once
@@ -145,9 +146,10 @@ def demand_forecast(orders: DataFrame, horizon_days: int = 7, weeks: int = 4) ->
             F.col("date").alias("forecast_date"), F.col("hour").cast("int"), "service_name",
             F.col("requests").cast("double").alias("forecast_requests"),
         )
-    recent = hourly.where(F.col("date") > F.date_sub(F.lit(end), 7 * weeks))
-    profile = recent.groupBy("service_name", F.dayofweek("date").alias("_dow"), "hour").agg(
-        F.avg("requests").alias("forecast_requests")
+    age = F.floor(F.datediff(F.lit(end), "date") / 7)
+    weighted = hourly.withColumn("_weight", F.pow(F.lit(0.5), age / half_life_weeks))
+    profile = weighted.groupBy("service_name", F.dayofweek("date").alias("_dow"), "hour").agg(
+        (F.sum(F.col("requests") * F.col("_weight")) / F.sum("_weight")).alias("forecast_requests")
     )
     horizon = F.sequence(F.date_add(F.lit(end), 1), F.date_add(F.lit(end), horizon_days))
     future = profile.select("*", F.explode(horizon).alias("forecast_date")).where(

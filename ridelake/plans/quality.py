@@ -17,7 +17,9 @@ from ridelake.functions import (
     in_region,
     is_bad_amount,
     parse_raw_time,
+    trim_unicode,
 )
+from ridelake.functions.text import clean_text_sql
 from ridelake.operators import duplicate_values, null_rows
 from ridelake.plans.ingest import clean_lines
 from ridelake.plans.models import region_orders, with_parsed_times
@@ -52,7 +54,9 @@ def data_quality_summary(tables: dict[str, DataFrame], exclude=("source_file", "
                 F.count(F.when(cleaned == "", 1)).alias(f"{c}__blank"),
                 F.count(F.when(raw.isNotNull() & (cleaned != raw), 1)).alias(f"{c}__changed"),
             ]
-        with_clean = df.select(*cols, *[clean_text(c).alias(f"_c{i}") for i, c in enumerate(cols)])
+        # each value is trimmed once, in a projection of its own
+        trimmed = df.select(*cols, *[trim_unicode(c).alias(f"_t{i}") for i, c in enumerate(cols)])
+        with_clean = trimmed.select(*cols, *[F.expr(clean_text_sql(c, f"_t{i}")).alias(f"_c{i}") for i, c in enumerate(cols)])
         wide = with_clean.agg(F.count(F.lit(1)).alias("__lines"), *measures)
         per_col = F.explode(
             F.array(
@@ -155,11 +159,11 @@ def conflicting_duplicates(lines: DataFrame) -> DataFrame:
     agg = rows.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("status").alias("statuses"),
-        F.count_distinct("fee").alias("_fees"),
+        (F.min("fee") != F.max("fee")).alias("_fees_differ"),
         F.min_by("status", F.struct("source_file", "source_row")).alias("first_status"),
         F.max_by("status", F.struct("exported_at", "source_file", "source_row")).alias("latest_status"),
     )
-    return agg.where((F.col("lines") >= 2) & ((F.col("statuses") > 1) | (F.col("_fees") > 1))).select(
+    return agg.where((F.col("lines") >= 2) & ((F.col("statuses") > 1) | F.col("_fees_differ"))).select(
         "order_id",
         F.col("lines").cast("long").alias("lines"),
         F.col("statuses").cast("long").alias("statuses"),

@@ -82,19 +82,35 @@ def test_segments_follow_their_rules(spark, fact):
         assert 1 <= r.r_score <= 4 and 1 <= r.f_score <= 4 and 1 <= r.m_score <= 4
 
 
-def test_forecast_is_seasonal_average(spark, fact):
+def test_forecast_is_weighted_seasonal_average(spark, fact):
     orders = fact.select("order_id", "service_name", "created_at")
     hourly = analytics.hourly_requests(orders).collect()
     last = max(r.date for r in hourly)
-    forecast = analytics.demand_forecast(orders, horizon_days=7, weeks=4).collect()
+    forecast = analytics.demand_forecast(orders, horizon_days=7, half_life_weeks=2).collect()
     assert len(forecast) == 7 * 24 * len({r.service_name for r in hourly})
     counts = {(r.date, r.hour, r.service_name): r.requests for r in hourly}
     week = datetime.timedelta(days=7)
     for r in forecast:
-        # the same weekday and hour in each of the last four weeks (0 if absent)
-        past = [counts.get((r.forecast_date - k * week, r.hour, r.service_name), 0) for k in range(1, 5)]
         assert last < r.forecast_date <= last + week
-        assert abs(r.forecast_requests - sum(past) / 4) < 1e-9
+        # the same weekday and hour in every week of the history
+        past = [(0.5 ** ((k - 1) / 2), counts.get((r.forecast_date - k * week, r.hour, r.service_name))) for k in range(1, 60)]
+        past = [(w, n) for w, n in past if n is not None]
+        assert abs(r.forecast_requests - sum(w * n for w, n in past) / sum(w for w, _ in past)) < 1e-9
+
+
+def test_forecast_beats_last_week_on_a_held_out_week(spark, fact):
+    orders = fact.select("order_id", "service_name", "created_at")
+    counts = {(r.date, r.hour, r.service_name): r.requests for r in analytics.hourly_requests(orders).collect()}
+    week = datetime.timedelta(days=7)
+    cut = max(d for d, _, _ in counts) - week
+    forecast = analytics.demand_forecast(orders.where(F.to_date("created_at") <= F.lit(cut))).collect()
+    errors = [(0.0, 0.0)]
+    for r in forecast:
+        actual = counts.get((r.forecast_date, r.hour, r.service_name), 0)
+        before = counts.get((r.forecast_date - week, r.hour, r.service_name), 0)
+        errors.append(((r.forecast_requests - actual) ** 2, (before - actual) ** 2))
+    ours, last_week = (sum(e) for e in zip(*errors))
+    assert ours < last_week
 
 
 def test_cancel_model_is_calibrated_on_held_out_orders(spark, fact):
