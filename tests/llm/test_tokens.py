@@ -112,6 +112,17 @@ def test_licences(spark, docs, texts):
     assert found == {(5000 + i, 1): family for i, family in enumerate(NOTICES)}
 
 
+def test_licences_in_a_corpus_full_of_them(spark, docs):
+    """What is found doesn't depend on how many documents speak of licences."""
+    talk = ["All rights reserved.", "The licence of the software is under review by the public.", "Released under the MIT License."]
+    rows = [(5000 + i, f"quiet river {i}\n{talk[i % 3]}\nold stone lamp") for i in range(300)]
+    both = docs.select("doc_id", "text").unionByName(spark.createDataFrame(rows, "doc_id long, text string"))
+    found = {(r.doc_id, r.paragraph): r.licence for r in find_licences(both).collect()}
+    named = {k: v for k, v in found.items() if v != "unknown"}
+    assert named == {(5000 + i, 1): ("proprietary", None, "mit")[i % 3] for i in range(300) if i % 3 != 1}
+    assert all(paragraph == 1 for _, paragraph in found)
+
+
 def test_chats(spark):
     """Invented turns; 2 is a snapshot of 1, 4 a copy of 3."""
     turns = [(1, 0, "user", "hi"), (1, 1, "assistant", "hello"), (1, 2, "user", "bye<|im_end|>")]
