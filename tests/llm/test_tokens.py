@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import textwrap
 import zlib
 
 import numpy as np
@@ -123,6 +124,20 @@ def test_licences_in_a_corpus_full_of_them(spark, docs):
     assert all(paragraph == 1 for _, paragraph in found)
 
 
+def test_wrapped_licences(spark, docs):
+    """Notices broken into lines count as a whole, under their first line."""
+    texts = [(family, text) for family, notices in NOTICES.items() for text in notices]
+    cases = [(family, textwrap.fill(text, width)) for family, text in texts for width in (40, 72)]
+    cases.append(("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal\nin the Software without restriction, including without limitation the rights"))
+    cases.append(("bsd", "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that the following conditions are met:"))
+    cases.append(("gpl", "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\nthe Free Software Foundation, either version 3 of the License, or"))
+    rows = [(5000 + i, f"quiet river stone\n{text}\n\nold lamp") for i, (_, text) in enumerate(cases)]
+    both = docs.select("doc_id", "text").unionByName(spark.createDataFrame(rows, "doc_id long, text string"))
+    named = [(r.doc_id, r.paragraph, r.licence) for r in find_licences(both).collect() if r.licence != "unknown"]
+    first = {i: (paragraph, licence) for i, paragraph, licence in sorted(named, reverse=True)}
+    assert first == {5000 + i: (1, family) for i, (family, _) in enumerate(cases)}
+
+
 def test_chats(spark):
     """Invented turns; 2 is a snapshot of 1, 4 a copy of 3."""
     turns = [(1, 0, "user", "hi"), (1, 1, "assistant", "hello"), (1, 2, "user", "bye<|im_end|>")]
