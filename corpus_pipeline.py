@@ -34,7 +34,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without later copies of repeated lines; those of which nothing
     is left go."""
-    found = remove_repeated_runs(docs).where("n_removed = 0 or trim(document.text) != ''")
+    found = remove_repeated_runs(docs).where(r"n_removed = 0 or document.text rlike '\\S'")
     return _counted(found.select("document.*"))
 
 

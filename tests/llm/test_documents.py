@@ -116,6 +116,17 @@ def test_repeated_lines(docs, texts):
     assert len(found) == len(texts)
 
 
+def test_short_lines_between_blank_ones_stay(spark):
+    """Headings and closing braces recur in many documents; a longer passage of
+    short lines goes, whatever its length."""
+    poem = "\n".join(f"verse {i}" for i in range(9))
+    parts = ["\n\nReferences\n\n", "\n        }\n    }\n}\n\n", f"\n{poem}\n", "\nThe first half of it,\n\nand then the other half of it.\n"]
+    texts = [f"start {i}{part}end {i}" for i, part in enumerate(p for p in parts for _ in range(2))]
+    found = {r.document.doc_id: (r.document.text, r.n_removed) for r in remove_repeated_runs(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    want = {i: (text, 0) for i, text in enumerate(texts)}
+    assert found == want | {5: ("start 5\nend 5", 9), 7: ("start 7\nend 7", 3)}
+
+
 def test_empty_tables(no_docs):
     trusted = no_docs.select("doc_id")
     for found in (measure_quality(no_docs, trusted), keep_good_documents(no_docs, trusted), remove_repeated_strings(no_docs), near_duplicates(no_docs), remove_repeated_runs(no_docs)):
