@@ -39,10 +39,19 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
+    """One document of each group of near-duplicates, that with the smallest id.
+
+    Ids may be missing or repeated, so each row is compared under a number of its
+    own, which is written with the table as it could differ when computed again.
+    """
     share_package(spark)
-    others = near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("copy"))
-    return docs.join(others.hint("shuffle_hash"), F.col("doc_id") == F.col("copy"), "left_anti")
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document"))
+    rows = Scratch(spark, "near-dedup").save(rows, "rows")
+    groups = near_duplicates(rows, doc_id="row", text="document.text").select(F.col("doc_id").alias("row"), "component_id")
+    ids = rows.select("row", F.col("document.doc_id").alias("id"))
+    first = F.min(F.struct(F.col("id").isNull().alias("missing"), "id", "row"))
+    kept = groups.join(ids, "row").groupBy("component_id").agg(first.alias("first")).select("first.row")
+    return rows.join(kept.hint("shuffle_hash"), "row", "left_semi").select("document.*")
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

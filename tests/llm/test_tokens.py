@@ -173,6 +173,17 @@ def test_pipeline(spark, small):
     assert 0 < packed.select("doc_id").distinct().count() < spark.read.parquet(f"{small}/documents.parquet").count()
 
 
+def test_near_dedup_of_rows_without_an_id_of_their_own(spark, small):
+    """One row stays of a document delivered twice, and of equal texts without an id."""
+    words = [" ".join(f"{name}{i}" for i in range(20)) for name in "abcd"]
+    rows = [(7, words[0]), (7, words[0]), (None, words[1]), (None, words[1]), (None, words[2]), (9, words[2]), (5, words[3]), (4, words[3]), (7, "another text"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.near_dedup(spark, docs, small)
+    assert left.columns == docs.columns
+    want = [(7, words[0]), (None, words[1]), (9, words[2]), (4, words[3]), (7, "another text"), (None, None)]
+    assert sorted(map(tuple, left.collect()), key=str) == sorted(want, key=str)
+
+
 def test_empty_tables(no_docs, spark, tokenizers_dir):
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     chats = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
