@@ -11,6 +11,7 @@ by side, so a group wastes at most its last, partly filled sequence.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -45,7 +46,11 @@ def _words(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 @dataclass
 class WordTokens:
     """Token ids of words seen so far, for tokenizers that never join words
-    across white space and read A-Z as a-z."""
+    across white space and read A-Z as a-z.
+
+    Added tokens such as ``<|endoftext|>`` are found in the text as it stands,
+    before it is cut into words, so texts that hold one are encoded whole.
+    """
 
     path: str
     hashes: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))
@@ -57,8 +62,9 @@ class WordTokens:
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
-        self.tokenizer = Tokenizer.from_file(self.path)
-        self.tokenizer.encode_special_tokens = True
+        self.whole, self.tokenizer = Tokenizer.from_file(self.path), Tokenizer.from_file(self.path)
+        self.tokenizer.encode_special_tokens = True  # a word's ids hold for all its spellings in A-Z and a-z
+        self.added = re.compile(b"|".join(re.escape(t.content.encode()) for t in self.whole.get_added_tokens_decoder().values()) or rb"(?!)")
 
     def learn(self, texts: Texts, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
         raw = texts.data.tobytes()
@@ -90,7 +96,19 @@ class WordTokens:
         bounds = np.searchsorted(starts, texts.bounds)
         at, sizes = np.insert(at, bounds[1:], len(self.ids)), np.insert(sizes, bounds[1:], 1)
         ids = np.append(self.ids, np.uint32(end_id))[np.repeat(at, sizes) + runs(sizes)]
-        return ids, np.append(0, np.cumsum(sizes))[bounds + np.arange(len(bounds))]
+        return self._with_added(texts, ids, np.append(0, np.cumsum(sizes))[bounds + np.arange(len(bounds))], end_id)
+
+    def _with_added(self, texts: Texts, ids: np.ndarray, bounds: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and bounds with those texts encoded anew that hold an added token."""
+        raw = texts.data.tobytes()
+        places = np.array([m.start() for m in self.added.finditer(raw)], np.int64)
+        if not len(places):
+            return ids, bounds
+        parts = np.split(ids, bounds[1:-1])
+        for i in np.unique(np.searchsorted(texts.bounds, places, "right") - 1).tolist():
+            text = raw[texts.bounds[i] : texts.bounds[i + 1]].decode()
+            parts[i] = np.array([*self.whole.encode(text, add_special_tokens=False).ids, end_id], np.uint32)
+        return np.concatenate(parts), np.append(0, np.cumsum([len(x) for x in parts]))
 
 
 _known: dict[str, WordTokens] = {}

@@ -43,6 +43,19 @@ def test_packing(docs, texts, tokenizers_dir):
     assert len(places) <= math.ceil(sum(r.length for r in rows) / 256) + 1
 
 
+def test_packing_texts_with_added_tokens(spark, tokenizers_dir):
+    """Made-up texts that quote the tokenizer's own marks."""
+    from tokenizers import Tokenizer
+
+    path = f"{tokenizers_dir}/word_bpe_49k.json"
+    tokenizer = Tokenizer.from_file(path)
+    texts = ["it ends with <|endoftext|> here", "x<|endoftext|>y", "X<|ENDOFTEXT|>Y", "<|startoftext|><|endoftext|>", "<|endof", "text|> plain", "", "Last one."]
+    rows = pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1), path).collect()
+    want = {i: [*tokenizer.encode(t, add_special_tokens=False).ids, 1] for i, t in enumerate(texts)}
+    assert 49407 in want[0] and 49407 not in want[2]
+    assert {r.doc_id: (r.length, r.ids_crc32) for r in rows} == {i: (len(x), zlib.crc32(np.array(x, "<u4").tobytes())) for i, x in want.items()}
+
+
 def test_two_documents_replace_the_smallest():
     lengths = np.array([6, 3, 2, 2])
     sequence, offset, count = best_two_fit(lengths, 10)
