@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.llm.chats import format_chats
+from ridelake.llm.classifier import classify_quality
 from ridelake.llm.licences import find_licences
 from ridelake.llm.lines import remove_repeated_runs
 from ridelake.llm.minhash import Similarity, near_duplicates
@@ -21,6 +22,7 @@ from ridelake.llm.quality import measure_quality
 from ridelake.llm.segmentation import sample_segmentations
 from ridelake.llm.substrings import remove_repeated_strings
 from ridelake.llm.vectors import near_vectors
+from ridelake.llm.whitening import whiten_vectors
 from ridelake.llm.workers import share_package
 
 
@@ -94,3 +96,20 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
     """The documents without later copies of runs of lines, with their counts."""
     found = remove_repeated_runs(table(spark, folder, "documents"))
     return found.select("document.doc_id", "document.text", "n_lines", "n_removed")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector along the four leading components, scaled to a variance of 1."""
+    return whiten_vectors(table(spark, folder, "embeddings"))
+
+
+def classified_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of each document as a classifier sees it.
+
+    A quarter of the ids, dealt by checksum, is held out: their labels are never
+    learned from, so that the scores can be tested on them.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    labels = table(spark, folder, "labels").where(~held_out).withColumnRenamed("quality", "label")
+    found = classify_quality(table(spark, folder, "documents"), labels)
+    return found.select("doc_id", held_out.alias("held_out"), "score", "predicted")
