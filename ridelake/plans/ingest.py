@@ -71,20 +71,15 @@ def dedupe_lines(df: DataFrame, spec: TableSpec, chunk_rows: int | None = None)
 
     With ``chunk_rows`` the key is unique only within each chunk of each file,
     as a loader reading fixed-size chunks leaves it. Without the key column,
-    rows equal in every data column are dropped instead; lines marked as coming
-    from a file without it are compared within their file.
+    rows equal in every data column are dropped instead, whatever their file; so
+    are lines marked as coming from a file without it.
     """
     key = spec.key_column
-    if KEYED in df.columns:
-        plain = df.drop(KEYED)
-        if key not in df.columns:
-            return drop_full_duplicates(plain, [c for c in plain.columns if c not in ("source_row", "exported_at")])
+    if KEYED in df.columns and key in df.columns:
         keyed = dedupe_lines(df.where(F.col(KEYED)).drop(KEYED), spec, chunk_rows)
-        others = df.where(~F.col(KEYED)).drop(KEYED)
-        return keyed.unionByName(drop_full_duplicates(others, [c for c in others.columns if c not in ("source_row", "exported_at")]))
+        return keyed.unionByName(dedupe_lines(df.where(~F.col(KEYED)).drop(KEYED, key), spec), allowMissingColumns=True)
     if key not in df.columns:
-        data_cols = [c for c in df.columns if c not in LINE_COLUMNS]
-        return drop_full_duplicates(df, data_cols)
+        return drop_full_duplicates(df, [c for c in df.columns if c not in (*LINE_COLUMNS, KEYED)])
     if chunk_rows:
         return keep_first_per_chunk(df, key, chunk_rows)
     return keep_first(df, [key], ["source_file", "source_row"])

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import csv
 import io
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -29,8 +30,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 def list_files(spark: SparkSession, folder: str, suffix: str) -> list[str]:
     """Files directly in ``folder`` whose name ends with ``suffix``, by name.
 
-    Sub-folders are not searched. A missing folder holds no files. A file that
-    Spark would skip for its name is an error, so that no line is lost.
+    Sub-folders are not searched. A missing folder holds no files.
     """
     fs, p = _path(spark, folder)
     if not fs.exists(p):
@@ -40,12 +40,29 @@ def list_files(spark: SparkSession, folder: str, suffix: str) -> list[str]:
         if st.isFile():
             name = st.getPath().getName()
             if name.endswith(suffix):
-                if name.startswith((".", "_")):
-                    raise ValueError(f"{st.getPath()}: Spark's readers skip files whose name starts with '.' or '_'; rename it")
                 found.append(st.getPath().toString())
     return sorted(found, key=lambda s: s.rsplit("/", 1)[-1])
 
 
+def is_hidden(path: str) -> bool:
+    """Spark's readers skip files whose name starts with a dot or an underscore."""
+    return path.rsplit("/", 1)[-1].startswith((".", "_"))
+
+
+def link(spark: SparkSession, paths: list[str]) -> tuple[dict[str, str], dict[str, str]]:
+    """Other paths under which Spark reads hidden files, and the options it needs.
+
+    The files stay where they are: each one is mounted under a plain name in a
+    Hadoop view file system that exists for the reads with these options only.
+    """
+    table = f"files-{uuid.uuid4().hex}"
+    links, options = {}, {}
+    for i, path in enumerate(paths):
+        links[path] = f"viewfs://{table}/{i}.csv"
+        options[f"fs.viewfs.mounttable.{table}.link./{i}.csv"] = _path(spark, path)[1].toUri().toString()
+    return links, options
+
+
 def list_dirs(spark: SparkSession, folder: str) -> list[str]:
     fs, p = _path(spark, folder)
     if not fs.exists(p):

@@ -43,13 +43,32 @@ def test_no_line_is_lost(spark, scratch):
     ]
 
 
-@pytest.mark.parametrize(("name", "text"), [("_x.csv", "a\n1\n"), ("x.csv", 'a,"b\n1,2\n')])
-def test_files_that_cannot_be_read_are_named(spark, scratch, name, text):
-    put(scratch, name, text)
-    with pytest.raises(ValueError, match=name):
+def test_files_that_cannot_be_read_are_named(spark, scratch):
+    put(scratch, "x.csv", 'a,"b\n1,2\n')
+    with pytest.raises(ValueError, match="x.csv"):
         scan_csv_folder(spark, scratch)
 
 
+def test_files_that_spark_hides_are_read(spark, scratch):
+    put(scratch, "_späte orders,1.csv", '\na,b\n1,"x\ny"\n2,z\n')
+    put(scratch, ".b.csv", "a,b\n3,\n")
+    put(scratch, "c.csv", "b,a\nw,4\n")
+    for multi_line, first in ((True, "x\ny"), (False, "x")):
+        rows = scan_csv_folder(spark, scratch, multi_line=multi_line).select("source_file", "source_row", "a", "b").collect()
+        assert ("_späte orders,1.csv", 1, "1", first) in map(tuple, rows)
+        assert {(".b.csv", 1, "3", None), ("c.csv", 1, "4", "w")} < set(map(tuple, rows))
+    assert os.path.exists(f"{scratch}/.b.csv")
+
+
+def test_equal_lines_without_a_number_count_once_over_all_files(spark, scratch):
+    for name in ("a.csv", "_b.csv"):
+        put(f"{scratch}/orders", name, headers("status", "store_name") + "\nCOMPLETED,\nEXPIRED,Pho\n")
+    put(f"{scratch}/orders", "c.csv", headers("order_id", "status") + "\n,COMPLETED\n,COMPLETED\n")
+    assert ingest.ingest_folder(spark, f"{scratch}/orders", scratch, ORDERS)
+    rows = read_table(spark, scratch, ORDERS.name).select("order_id", "status", "store_name").collect()
+    assert sorted(map(tuple, rows)) == [("", "COMPLETED", ""), ("", "COMPLETED", ""), ("", "EXPIRED", "Pho")]
+
+
 def test_first_refresh_without_attributes(spark, scratch):
     put(f"{scratch}/orders", "a.csv", headers("order_id", "status", "create_time", "pickup_city") + "\n1,COMPLETED,2026-01-05 07:08:09,Đà Nẵng\n")
     os.makedirs(f"{scratch}/attributes")
