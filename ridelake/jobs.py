@@ -1,7 +1,8 @@
 """Entry points that run one job over a folder of landed export tables.
 
 Each function takes a ``SparkSession`` and the folder holding the export
-tables (``ride_orders``, ``order_attributes``, ``shifts``) and returns the
+tables (``ride_orders``, ``order_attributes``, ``order_cancellations``,
+``shift_registrations``, ``shifts``) and returns the
 job's result as a DataFrame. The order fact and the daily KPIs replace their
 tables under ``session.tables_dir``; other jobs that write tables put them in a
 fresh folder under the cluster's shared folder (``spark.checkpoint.dir``). The
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake import functions, operators
-from ridelake.plans import analytics, approx, ingest, kpis, loads, models, quality, reports
+from ridelake.plans import analytics, approx, behaviour, dashboard, ingest, kpis, loads, models, quality, reports, shifts
 from ridelake.session import run_dir, tables_dir, use_utc
 from ridelake.sources import create_view, exports, read_table, write_table
 from ridelake.sources import materialize_table as materialize_table_as
@@ -505,3 +506,60 @@ def acceptance_funnel(spark: SparkSession, folder: str) -> DataFrame:
 def driver_contract_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Completed trips, drivers and GMV per month and driver contract type."""
     return reports.driver_contract_mix(_fact_d(spark, folder))
+
+
+# --- driver supply and customer behaviour -----------------------------------------------
+
+
+def registrations(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per driver, date and shift signed up for, with the shift's times."""
+    use_utc(spark)
+    lines = exports.shift_registrations(spark, folder)
+    return shifts.registrations(shifts.checked_registrations(lines, exports.shifts(spark, folder)))
+
+
+def driver_utilization(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each driver's registered time spent on a trip, for each shift."""
+    return shifts.driver_utilization(registrations(spark, folder), raw_orders(spark, folder))
+
+
+def supply_demand_by_shift(spark: SparkSession, folder: str) -> DataFrame:
+    """Registered drivers and hours against requests, for every date and shift."""
+    return shifts.supply_demand_by_shift(registrations(spark, folder), raw_orders(spark, folder), exports.shifts(spark, folder))
+
+
+def shift_staffing_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Drivers that each shift of the coming week needs."""
+    return shifts.shift_staffing_plan(registrations(spark, folder), raw_orders(spark, folder), exports.shifts(spark, folder))
+
+
+def payment_switching(spark: SparkSession, folder: str) -> DataFrame:
+    """How customers change payment method from one completed order to the next."""
+    return behaviour.payment_switching(_fact_d(spark, folder))
+
+
+def repeat_rate_by_platform(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of customers who complete a second order within a week of their first."""
+    return behaviour.repeat_rate_by_platform(_fact_d(spark, folder))
+
+
+def cancellation_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Time from request to acceptance and to cancellation, by reason and party."""
+    return behaviour.cancellation_funnel(_fact_d(spark, folder), exports.order_cancellations(spark, folder))
+
+
+def fee_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose loaded fee is far from the usual one of their service."""
+    return quality.fee_outliers(raw_orders(spark, folder))
+
+
+def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the orders table and account for every line and fee of each file."""
+    root = run_dir(spark, "reconciled-load")
+    write_table(raw_orders(spark, folder), root, ORDERS.name)
+    return quality.load_reconciliation(_lines(spark, folder), read_table(spark, root, ORDERS.name))
+
+
+def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the order fact once and replace every table of the dashboard from it."""
+    return dashboard.refresh_dashboard(spark, tables_dir(spark), order_fact_deduped(spark, folder), exports.shifts(spark, folder))

@@ -6,6 +6,8 @@ them with single-pass aggregations; none gathers a table in one task.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,11 +21,12 @@ from ridelake.functions import (
     parse_raw_time,
     trim_unicode,
 )
-from ridelake.functions.text import clean_text_sql
-from ridelake.operators import duplicate_values, null_rows
+from ridelake.functions.text import clean_text_sql, is_null_token
+from ridelake.operators import duplicate_values, keep_first, null_rows
 from ridelake.plans.ingest import clean_lines
+from ridelake.plans.kpis import money_sum
 from ridelake.plans.models import region_orders, with_parsed_times
-from ridelake.specs import ORDERS
+from ridelake.specs import MONEY, ORDERS
 
 LINE_KEY = ("source_file", "source_row")
 
@@ -217,3 +220,74 @@ def canonicalize_region(raw_orders: DataFrame) -> DataFrame:
     """Each cleaned pickup city with its canonical label and line count."""
     agg = raw_orders.groupBy("pickup_city").agg(F.count(F.lit(1)).cast("long").alias("lines"))
     return agg.select("pickup_city", canonicalize("pickup_city").alias("canonical_city"), "lines")
+
+
+def load_reconciliation(lines: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Per export file, what the load kept and what it dropped as repeats.
+
+    ``loaded`` is the raw orders table as written. A ValueError says so when its rows
+    or its fees don't add up to what the files hold. ``defaulted_fees`` counts kept
+    lines whose fee became 0 because the export has no readable number there.
+    """
+    fee = F.col("total_fee_display")
+    rows = lines.select("order_id", "source_file", "source_row", clean_amount("total_fee_display").alias("fee"), (is_null_token(fee) | is_bad_amount(fee)).alias("defaulted"))
+    every = rows.groupBy("source_file").agg(F.count("*").alias("lines"), money_sum(F.col("fee")).alias("_fee"))
+    kept = keep_first(rows, ["order_id"], ["source_file", "source_row"]).groupBy("source_file").agg(
+        F.count("*").alias("loaded_lines"), money_sum(F.col("fee")).alias("loaded_fee"), F.count_if("defaulted").alias("defaulted_fees")
+    )
+    kept_lines, kept_fee = F.coalesce("loaded_lines", F.lit(0)), F.coalesce("loaded_fee", F.lit(0)).cast(MONEY)
+    report = every.join(kept, "source_file", "left").select(
+        "source_file",
+        "lines",
+        kept_lines.cast("long").alias("loaded_lines"),
+        (F.col("lines") - kept_lines).cast("long").alias("repeated_lines"),
+        kept_fee.alias("loaded_fee"),
+        (F.col("_fee") - kept_fee).cast(MONEY).alias("repeated_fee"),
+        F.coalesce("defaulted_fees", F.lit(0)).cast("long").alias("defaulted_fees"),
+    )
+    want = report.agg(F.coalesce(F.sum("loaded_lines"), F.lit(0)), money_sum(F.col("loaded_fee"))).first()
+    found = loaded.agg(F.count("*"), money_sum(F.col("total_fee_display"))).first()
+    if tuple(want) != tuple(found):
+        raise ValueError(f"the loaded table has {found[0]} rows and fees of {found[1]}; the export files give {want[0]} and {want[1]}")
+    return report
+
+
+def median_fees(fees: DataFrame, group: str, fee: str) -> DataFrame:
+    """The exact median of each group, also of one that holds most rows.
+
+    Equal fees are counted first. Then the counts of narrow ranges of fees tell in
+    which range the middle lies, and only the fees of that range are put in order.
+    """
+    counts = fees.groupBy(group, fee).agg(F.count("*").alias("times"))
+    counts = counts.withColumn("range", F.floor(F.log2(F.col(fee).cast("double")) * 256))
+    upto = Window.partitionBy(group).orderBy("range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranges = counts.groupBy(group, "range").agg(F.sum("times").alias("in_range"))
+    ranges = ranges.withColumn("until", F.sum("in_range").over(upto)).withColumn("all", F.sum("in_range").over(Window.partitionBy(group)))
+    lower, upper = F.expr("(all + 1) div 2"), F.expr("all div 2 + 1")
+    ranges = ranges.select("*", lower.alias("lower"), upper.alias("upper")).where("until >= lower and until - in_range < upper")
+
+    within = Window.partitionBy(group, "range").orderBy(fee).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    middle = counts.join(ranges, [group, "range"]).withColumn("last", F.col("until") - F.col("in_range") + F.sum("times").over(within))
+
+    def at(place: str):
+        return F.max(F.when(F.col(place).between(F.col("last") - F.col("times") + 1, F.col("last")), F.col(fee)))
+
+    ends = middle.groupBy(group).agg(at("lower").alias("low"), at("upper").alias("high"))
+    # decimals that leave room for all nine places of the result
+    half = F.round((F.col("high") - F.col("low")).cast("decimal(30,9)") * F.lit(Decimal("0.5")), 9).cast("decimal(30,9)")
+    return ends.select(group, F.coalesce(F.col("low").try_cast("decimal(37,9)") + half, "low").cast(MONEY).alias(f"median_{fee}"))
+
+
+def fee_outliers(orders: DataFrame, factor: int = 20) -> DataFrame:
+    """Orders whose fee is at least ``factor`` times the median fee of their service,
+    or at most that part of it. Fees of 0 or less don't count."""
+    rows = orders.where("total_fee_display > 0").select("order_id", "service_name", "total_fee_display")
+    medians = median_fees(rows.select("service_name", F.col("total_fee_display").alias("fee")), "service_name", "fee")
+
+    def times(c: str):
+        """Exact; NULL, and so no outlier, where it would need over 38 digits."""
+        return F.col(c).try_cast("decimal(33,9)") * F.lit(factor)
+
+    problem = F.when(F.col("total_fee_display") >= times("median_fee"), "too_large").when(times("total_fee_display") <= F.col("median_fee"), "too_small")
+    found = rows.join(medians, "service_name").withColumn("problem", problem).where("problem is not null")
+    return found.select("order_id", "service_name", "total_fee_display", "median_fee", "problem")

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 ORDERS_TABLE = "ride_orders"
 ATTRIBUTES_TABLE = "order_attributes"
 SHIFTS_TABLE = "shifts"
+REGISTRATIONS_TABLE = "shift_registrations"
+CANCELLATIONS_TABLE = "order_cancellations"
 
 
 def read_export(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -28,3 +30,11 @@ def order_attributes(spark: SparkSession, folder: str) -> DataFrame:
 
 def shifts(spark: SparkSession, folder: str) -> DataFrame:
     return read_export(spark, folder, SHIFTS_TABLE)
+
+
+def shift_registrations(spark: SparkSession, folder: str) -> DataFrame:
+    return read_export(spark, folder, REGISTRATIONS_TABLE)
+
+
+def order_cancellations(spark: SparkSession, folder: str) -> DataFrame:
+    return read_export(spark, folder, CANCELLATIONS_TABLE)

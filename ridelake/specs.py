@@ -1,4 +1,4 @@
-"""Fixed table specs of the two export tables.
+"""Fixed table specs of the export tables.
 
 Each export file carries a header line with human-readable names. A spec maps
 those names to column names and fixes the column order and kind of the typed
@@ -103,7 +103,15 @@ ATTRIBUTES = TableSpec(
     money_columns=frozenset({"discount", "tip_amount"}),
 )
 
-SPECS = {"orders": ORDERS, "attributes": ATTRIBUTES}
+# Export header names of the shift sign-up files and their column names, in table order.
+REGISTRATIONS = TableSpec(
+    name="raw_registrations",
+    headers=(("Sap Profile Id", "sap_id"), ("Work Date", "work_date"), ("Shift Code", "shift_code")),
+    money_columns=frozenset(),
+    key_header="Sap Profile Id",
+)
+
+SPECS = {"orders": ORDERS, "attributes": ATTRIBUTES, "registrations": REGISTRATIONS}
 
 
 def spec_for(name: str) -> TableSpec:

@@ -38,7 +38,7 @@ def _expected(folder: str, name: str):
         sql += f.read()
     con = duckdb.connect()
     con.sql("SET TimeZone='UTC'")
-    for t in ("ride_orders", "order_attributes", "shifts"):
+    for t in ("ride_orders", "order_attributes", "order_cancellations", "shift_registrations", "shifts"):
         con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     rel = con.sql(sql)
     return rel.columns, sorted(tuple(_norm(v) for v in r) for r in rel.fetchall())
