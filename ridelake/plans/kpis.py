@@ -51,6 +51,12 @@ def money_sum(c: Column) -> Column:
     return F.coalesce(F.sum(c), F.lit(0).cast(MONEY)).cast(MONEY)
 
 
+def money_difference(a: Column, b: Column) -> Column:
+    """a - b with all nine places; from 10^28 on the last place is lost."""
+    narrow = "decimal(37,9)"
+    return F.coalesce(a.try_cast(narrow) - b.try_cast(narrow), (a - b).try_cast(MONEY)).cast(MONEY)
+
+
 def _tag(kind: int, value: Column) -> Column:
     """A customer or driver row of the tagged expansion: no flags, no money."""
     return F.struct(

@@ -24,7 +24,7 @@ from ridelake.functions import (
 from ridelake.functions.text import clean_text_sql, is_null_token
 from ridelake.operators import duplicate_values, keep_first, null_rows
 from ridelake.plans.ingest import clean_lines
-from ridelake.plans.kpis import money_sum
+from ridelake.plans.kpis import money_difference, money_sum
 from ridelake.plans.models import region_orders, with_parsed_times
 from ridelake.specs import MONEY, ORDERS
 
@@ -242,7 +242,7 @@ def load_reconciliation(lines: DataFrame, loaded: DataFrame) -> DataFrame:
         kept_lines.cast("long").alias("loaded_lines"),
         (F.col("lines") - kept_lines).cast("long").alias("repeated_lines"),
         kept_fee.alias("loaded_fee"),
-        (F.col("_fee") - kept_fee).cast(MONEY).alias("repeated_fee"),
+        money_difference(F.col("_fee"), kept_fee).alias("repeated_fee"),
         F.coalesce("defaulted_fees", F.lit(0)).cast("long").alias("defaulted_fees"),
     )
     want = report.agg(F.coalesce(F.sum("loaded_lines"), F.lit(0)), money_sum(F.col("loaded_fee"))).first()
@@ -273,9 +273,8 @@ def median_fees(fees: DataFrame, group: str, fee: str) -> DataFrame:
         return F.max(F.when(F.col(place).between(F.col("last") - F.col("times") + 1, F.col("last")), F.col(fee)))
 
     ends = middle.groupBy(group).agg(at("lower").alias("low"), at("upper").alias("high"))
-    # decimals that leave room for all nine places of the result
-    half = F.round((F.col("high") - F.col("low")).cast("decimal(30,9)") * F.lit(Decimal("0.5")), 9).cast("decimal(30,9)")
-    return ends.select(group, F.coalesce(F.col("low").try_cast("decimal(37,9)") + half, "low").cast(MONEY).alias(f"median_{fee}"))
+    half = F.round(money_difference(F.col("high"), F.col("low")).try_cast("decimal(30,9)") * F.lit(Decimal("0.5")), 9)
+    return ends.select(group, F.coalesce(money_difference(F.col("low"), -half.cast(MONEY)), "low").alias(f"median_{fee}"))
 
 
 def fee_outliers(orders: DataFrame, factor: int = 20) -> DataFrame:

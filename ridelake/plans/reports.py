@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.functions import compact_amount
-from ridelake.plans.kpis import is_cancelled, is_done, money_sum, ratio
+from ridelake.plans.kpis import is_cancelled, is_done, money_difference, money_sum, ratio
 from ridelake.plans.models import with_order_date
 from ridelake.specs import MONEY
 
@@ -141,8 +141,7 @@ def revenue_summary(fact: DataFrame) -> DataFrame:
         .groupBy(*DATE_SERVICE)
         .agg(
             money_sum(F.col("gmv_raw")).alias("gmv"),
-            # narrower decimals, so that the difference keeps all nine places
-            money_sum(F.col("gmv_raw").try_cast("decimal(30,9)") - F.col("real_pay_raw").try_cast("decimal(30,9)")).alias("discount_amount"),
+            money_difference(money_sum(F.col("gmv_raw")), money_sum(F.col("real_pay_raw"))).alias("discount_amount"),
             money_sum(F.when(is_done(), F.col("real_pay_raw"))).alias("net_revenue"),
         )
     )

@@ -105,6 +105,8 @@ def test_rare_values(spark):
 def test_discount_keeps_all_places(spark):
     fact = spark.sql("SELECT timestamp'2026-01-05 07:00:00' created_at, 'Bike' service_name, 'COMPLETED' status, cast(0.000000003 as decimal(38,9)) gmv_raw, cast(0.000000001 as decimal(38,9)) real_pay_raw")
     assert reports.revenue_summary(fact).first().discount_amount == Decimal("0.000000002")
+    large = fact.selectExpr("* except (gmv_raw)", "cast(1234567890123456789012345 as decimal(38,9)) gmv_raw")
+    assert reports.revenue_summary(large).first().discount_amount == Decimal("1234567890123456789012344.999999999")
 
 
 def test_sample_does_not_depend_on_partitions(spark):
