@@ -109,7 +109,7 @@ def _sketch(how: Similarity, buckets: int):
     def sketch(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in tables:
             ids = table["id"].to_numpy(zero_copy_only=False)
-            for texts in batches(table["text"], lower=True, size=8 << 20):
+            for texts in batches(table["text"], lower=True):
                 found, text = shingles(texts, how.words)
                 own = ids[texts.first : texts.first + len(texts)]
                 counts = np.bincount(text, minlength=len(texts))

@@ -25,15 +25,22 @@ _LOWERED[65:91] = _BYTES[97:123]
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
 
+#: Powers are kept for texts of up to about this many bytes; longer ones are rare.
+_KEPT = 1 << 21
+
+
 def _power(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first n powers of the base and of its inverse modulo 2^64."""
-    if len(_powers.get("up", ())) < n:
-        size = max(n, 1 << 20)
-        for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 2**64))):
-            steps = np.full(size, base, np.uint64)
-            steps[0] = 1
-            _powers[name] = np.multiply.accumulate(steps)
-    return _powers["up"][:n], _powers["down"][:n]
+    if len(_powers.get("up", ())) >= n:
+        return _powers["up"][:n], _powers["down"][:n]
+    found = []
+    for base in (_BASE, pow(_BASE, -1, 2**64)):
+        steps = np.full(max(n, _KEPT), base, np.uint64)
+        steps[0] = 1
+        found.append(np.multiply.accumulate(steps, out=steps))
+    if n <= _KEPT:
+        _powers.update(up=found[0], down=found[1])
+    return found[0][:n], found[1][:n]
 
 
 def mix(h: np.ndarray) -> np.ndarray:
