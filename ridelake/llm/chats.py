@@ -18,8 +18,8 @@ def format_chats(turns: DataFrame, conv_id: str = "conv_id", turn: str = "turn",
     """One row per maximal conversation: ``conv_id``, ``n_turns`` and ``text``.
 
     Each turn is rendered as START, its role, a line feed, its text, END and a
-    line feed; the two markers lose their first character where a text or role
-    contains them. Of equal conversations the one with the smallest id stays.
+    line feed. Where a text or role contains one of the two markers, a space after
+    its first character keeps it from being read as one. Of equal conversations the one with the smallest id stays.
     Turns follow ``turn``, then role and text; repeated rows count once; a NULL
     role or text reads as empty, a NULL turn comes first, and rows without a
     conversation are left out. Other columns play no part.
@@ -42,7 +42,8 @@ def format_chats(turns: DataFrame, conv_id: str = "conv_id", turn: str = "turn",
     longest = whole.join(beginnings, ["place", "a", "b"], "left_anti").select("conv_id")
 
     def plain(c: str):
-        return F.replace(F.replace(F.col(c), F.lit(START), F.lit(START[1:])), F.lit(END), F.lit(END[1:]))
+        # no marker can arise anew, as neither has a space
+        return F.replace(F.replace(F.col(c), F.lit(START), F.lit("< " + START[1:])), F.lit(END), F.lit("< " + END[1:]))
 
     rendered = F.concat(F.lit(START), plain("role"), F.lit("\n"), plain("text"), F.lit(END + "\n"))
     chats = rows.join(longest, "conv_id").groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("place", rendered.alias("turn")))).alias("turns"))
