@@ -88,7 +88,8 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 5
     gone = F.flatten(F.transform("copies", lambda x: F.sequence(x["start"], x["start"] + x["length"] - 1)))
     numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
     rows = rows.withColumn("numbers", F.when(F.col("copies").isNotNull(), numbers))
-    left = F.array_join(F.transform("numbers", lambda i: F.get(lines, i)), "\n")
+    # as the value of an outer function the lines are split once, not for each number
+    left = F.transform(F.array(lines), lambda every: F.array_join(F.transform("numbers", lambda i: F.get(every, i)), "\n"))[0]
     n_lines = F.when(F.col("document")[text].isNull(), 0).otherwise(F.size(lines))
     return rows.select(
         F.when(F.col("numbers").isNull(), F.col("document")).otherwise(F.col("document").withField(text, left)).alias("document"),
