@@ -20,6 +20,9 @@ from pyspark.sql import DataFrame
 _ROUNDS = 10
 _FIRST_DAY, _DAYS = date(1900, 1, 1), 73_049  # to 2099-12-31
 
+#: Country codes of two digits; 1 and 7 have one, all others three.
+_TWO_DIGIT_CODES = "20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 60 61 62 63 64 65 66 81 82 84 86 90 91 92 93 94 95 98".split()
+
 #: Every e-mail address has an @, every named secret a = or :, all other forms digits.
 _CLUE = re.compile("[0-9@=:]")
 _FORMS = re.compile(
@@ -115,13 +118,23 @@ def _ip(text: str, key: bytes) -> str | None:
     return ".".join(str(x) for x in value.to_bytes(4, "big"))
 
 
+def _country_code(digits: str) -> str:
+    return digits[: 1 if digits[0] in "17" else 2 if digits[:2] in _TWO_DIGIT_CODES else 3]
+
+
 def _phone(text: str, key: bytes) -> str | None:
-    """The country code after a plus sign stays."""
-    code = re.match(r"\+\d{1,3}(?=[ .(-])|", text)[0]
-    digits = _digits(text[len(code) :])
-    if not 7 <= len(digits) <= 14:
+    """The country code after a plus sign stays, however the rest is grouped."""
+    digits = _digits(text)
+    code = _country_code(digits) if text[0] == "+" else ""
+    number = digits[len(code) :]
+    if not 7 <= len(number) <= 14:
         return None
-    return code + _fill(text[len(code) :], str(permute(int(digits), 10 ** len(digits), key, "phone")).zfill(len(digits)))
+    return _fill(text, code + str(permute(int(number), 10 ** len(number), key, "phone")).zfill(len(number)))
+
+
+def _looks_random(value: str) -> bool:
+    """Words of prose have neither digits nor capitals within them."""
+    return any(c in "0123456789" for c in value) or not (value.islower() or value.isupper() or value.istitle())
 
 
 def _ssn(text: str, key: bytes) -> str | None:
@@ -192,6 +205,8 @@ def _replacement(found: re.Match, key: bytes) -> tuple[str, int]:
     until the rest is valid; if none is, only its first word is passed over.
     """
     if found["value"]:
+        if found["named"][-1] not in "\"'" and not _looks_random(found["value"]):
+            return found[0], found.end()
         return found["named"] + _characters(found["value"], key, "secret"), found.end()
     if found["secret"]:
         start = found["secret"][: 3 if found["secret"][2] == "-" else 4]
@@ -222,7 +237,8 @@ def pseudonymise_documents(docs: DataFrame, key: str, text: str = "text") -> Dat
     """The documents with pseudonyms in place of personal data and secrets.
 
     Replaced are e-mail addresses, card numbers, IBANs, IP addresses, phone and
-    social security numbers, dates, and keys or tokens that are named as such.
+    social security numbers, dates, and keys or tokens that are named as such, if
+    they are quoted or don't look like a word.
     ``key`` has 1 to 64 bytes; whoever holds it can link the pseudonyms. All rows
     and columns stay; NULL and empty texts are unchanged.
     """

@@ -7,6 +7,7 @@ Each function takes a session and the folder that holds ``documents``,
 from __future__ import annotations
 
 import os
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,8 +38,15 @@ def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The session's secret ``ridelake.pseudonyms.key``; set one of your own."""
-    return spark.conf.get("ridelake.pseudonyms.key", "ridelake")
+    """The session's secret ``ridelake.pseudonyms.key``.
+
+    Without one a public word is used and a warning given, as anybody could then
+    trace the pseudonyms back.
+    """
+    key = spark.conf.get("ridelake.pseudonyms.key", None)
+    if not key:
+        warnings.warn("ridelake.pseudonyms.key is not set: the pseudonyms are not secret", stacklevel=2)
+    return key or "ridelake"
 
 
 def tokenizer_file(name: str) -> str:

@@ -116,6 +116,14 @@ def test_repeated_lines(docs, texts):
     assert len(found) == len(texts)
 
 
+def test_time_of_repeated_lines_follows_the_length(spark):
+    """A text of very many lines that another one repeats, but for its last line."""
+    passage = "\n".join(f"line {i}" for i in range(60_000))
+    docs = spark.createDataFrame([(0, passage), (1, passage + "\nend")], "doc_id long, text string")
+    found = {r.document.doc_id: (len(r.document.text), r.n_removed) for r in remove_repeated_runs(docs).collect()}
+    assert found == {0: (len(passage), 0), 1: (3, 60_000)}
+
+
 def test_short_lines_between_blank_ones_stay(spark):
     """Headings and closing braces recur in many documents; a longer passage of
     short lines goes, whatever its length."""
