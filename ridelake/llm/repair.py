@@ -185,7 +185,9 @@ def repair_conversations(turns: DataFrame, conv_id: str = "conv_id", turn: str =
     rows = Scratch(turns.sparkSession, "conversations").save(rows, "turns")
 
     kind = rows.schema["conv_id"].dataType.simpleString()
-    seen = rows.select("conv_id", "place", "initial", "fault").repartition("conv_id").sortWithinPartitions("conv_id", "place")
+    # a given number, as these rows are small but take long: Spark would put them into one task
+    tasks = int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    seen = rows.select("conv_id", "place", "initial", "fault").repartition(tasks, "conv_id").sortWithinPartitions("conv_id", "place")
     edits = seen.mapInArrow(_parse, f"conv_id {kind}, step long, place long, edit string, new_role string")
     stays = F.when((F.col("fault") == "truncated") & (F.col("edit") != "D"), TRUNCATED).otherwise(0)
     price = F.when(F.col("edit") == "K", KEEP).when(F.col("edit") == "R", REROLE).when(F.col("edit") == "D", DELETE).otherwise(INSERT)
