@@ -64,19 +64,38 @@ def _matrices(tables: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[p
             yield part, part["x"].flatten().to_numpy(zero_copy_only=False).reshape(-1, length)
 
 
-def _product(rows: DataFrame, n: int, mean: np.ndarray, block: np.ndarray) -> tuple[np.ndarray, float]:
+def _packed(length: int):
+    """Vectors as blocks of the smallest kind of integer that holds them, which are
+    far cheaper to read again and again."""
+
+    def pack(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, x in _matrices(tables, length):
+            kind = np.result_type(*(np.min_scalar_type(v) for v in (min(x.min(), -1), x.max())))
+            kind = kind if kind.kind == "i" else np.dtype(np.int64)
+            yield pa.RecordBatch.from_pydict({"kind": [kind.str], "block": [x.astype(kind).tobytes()]})
+
+    return pack
+
+
+def _blocks(tables: Iterator[pa.RecordBatch], length: int) -> Iterator[np.ndarray]:
+    for table in tables:
+        for kind, block in zip(table["kind"], table["block"], strict=True):
+            yield np.frombuffer(block.as_buffer(), kind.as_py()).reshape(-1, length)
+
+
+def _product(blocks: DataFrame, n: int, mean: np.ndarray, block: np.ndarray) -> tuple[np.ndarray, float]:
     """The covariance times ``block``, and the trace of the covariance."""
     width = block.shape[1] + 1
 
     def multiply(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((len(mean), width))
-        for _, x in _matrices(tables, len(mean)):
+        for x in _blocks(tables, len(mean)):
             centred = x - mean
             total[:, :-1] += centred.T @ (centred @ block)
             total[:, -1] += (centred**2).sum(0)
         yield pa.RecordBatch.from_pydict({"cell": np.arange(total.size), "part": total.ravel()})
 
-    cells = rows.mapInArrow(multiply, "cell long, part double").groupBy("cell").agg(F.sum("part").alias("sum")).toArrow().sort_by("cell")
+    cells = blocks.mapInArrow(multiply, "cell long, part double").groupBy("cell").agg(F.sum("part").alias("sum")).toArrow().sort_by("cell")
     total = cells["sum"].to_numpy().reshape(-1, width) / n
     return total[:, :-1], float(total[:, -1].sum())
 
@@ -94,15 +113,16 @@ def _filtered(product, block: np.ndarray, image: np.ndarray, upper: float, degre
     return now
 
 
-def fit_components(rows: DataFrame, length: int, how: Spectrum = Spectrum()) -> Components | None:
+def fit_components(rows: DataFrame, length: int, scratch: Scratch, how: Spectrum = Spectrum()) -> Components | None:
     """The leading components of the distinct vectors of integers in column ``x``,
     all of one length; None if they don't vary."""
     sums = rows.select(F.posexplode("x")).groupBy("pos").agg(F.count("*").alias("n"), F.sum(F.col("col").cast("decimal(20,0)")).alias("sum")).orderBy("pos").collect()
     n, sums = sums[0]["n"], [int(r["sum"]) for r in sums]
     mean = np.array([s / n for s in sums])
+    blocks = scratch.save(rows.select("x").mapInArrow(_packed(length), "kind string, block binary"), f"blocks-{length}")
 
     def product(block: np.ndarray) -> tuple[np.ndarray, float]:
-        return _product(rows, n, mean, block)
+        return _product(blocks, n, mean, block)
 
     block = np.linalg.qr(np.random.default_rng(5).normal(size=(length, min(how.block, length))))[0]
     for step in range(how.rounds + 1):
@@ -156,13 +176,14 @@ def whiten_vectors(vectors: DataFrame, how: Spectrum = Spectrum(), vec_id: str =
     rows = vectors.select(F.col(vec_id).alias("vec_id"), F.col(embedding).cast("array<double>").alias("vector"))
     rows = rows.where("size(vector) > 0 and forall(vector, c -> c is not null and abs(c) < double('infinity'))")
     rows = rows.select("vec_id", F.transform("vector", lambda c: F.floor(c * how.scale).cast("long")).alias("x"))
-    distinct = Scratch(spark, "whitening").save(rows.select("x").distinct(), "distinct")
+    scratch = Scratch(spark, "whitening")
+    distinct = scratch.save(rows.select("x").distinct(), "distinct")
 
     kind = rows.schema["vec_id"].dataType.simpleString()
     columns = f"vec_id {kind}, component int, n long, deviation long, whitened double, explained double, identity_error double, residual double"
     result = spark.createDataFrame([], columns)
     for length in sorted(r[0] for r in distinct.select(F.size("x")).distinct().collect()):
-        found = fit_components(distinct.where(F.size("x") == length), length, how)
+        found = fit_components(distinct.where(F.size("x") == length), length, scratch, how)
         if found:
             result = result.unionByName(rows.where(F.size("x") == length).mapInArrow(_whiten(found), columns))
     return result
