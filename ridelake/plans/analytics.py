@@ -203,7 +203,8 @@ def cancel_risk_model(fact: DataFrame, train_share: float = 0.8) -> DataFrame:
     trained on the earlier ``train_share`` of orders by request time, as far as
     their outcome is known.
 
-    Returns each order's inputs (hour NULL if unknown), ``cancel_probability``,
+    Where those all ended the same way, every order gets their rate, and NULL where
+    there are none. Returns each order's inputs (hour NULL if unknown), ``cancel_probability``,
     its actual outcome (NULL while in process) and whether it was trained on.
     """
     # the model makes several passes over its input: cut the lineage once,
@@ -211,15 +212,19 @@ def cancel_risk_model(fact: DataFrame, train_share: float = 0.8) -> DataFrame:
     rows = cancel_risk_training_rows(fact).withColumn("_t", F.unix_seconds("created_at")).checkpoint(eager=True)
     cutoff = rows.agg(F.percentile_approx("_t", train_share, 10_000)).first()[0]
     rows = rows.withColumn("in_training", F.coalesce((F.col("_t") <= F.lit(cutoff)) & F.col("label").isNotNull(), F.lit(False)))
-    model = cancel_risk_pipeline().fit(rows.where(F.col("in_training")))
-    scored = model.transform(rows)
+    known = rows.where(F.col("in_training"))
+    rate = known.agg(F.avg("label")).first()[0]
+    if rate in (None, 0.0, 1.0):
+        scored, probability = rows, F.lit(rate).cast("double")
+    else:
+        scored, probability = cancel_risk_pipeline().fit(known).transform(rows), vector_to_array("probability")[1]
     return scored.select(
         "order_id",
         "service_name",
         F.when(F.col("hour") < 24, F.col("hour").cast("int")).alias("hour"),
         "platform",
         "payment_method",
-        vector_to_array("probability")[1].alias("cancel_probability"),
+        probability.alias("cancel_probability"),
         F.col("label").cast("boolean").alias("cancelled"),
         "in_training",
     )

@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from ridelake import jobs
-from ridelake.plans import behaviour, dashboard, ingest, quality, shifts
+from ridelake.plans import analytics, behaviour, dashboard, ingest, quality, shifts
 from ridelake.sources import read_table, table_exists
 
 CALENDAR = [("S1", "morning", 6, 12), ("S2", "midday", 12, 18), ("S3", "evening", 18, 22), ("S4", "night", 22, 6)]
@@ -145,3 +145,9 @@ def test_dashboard_tables_are_replaced(spark, scratch, small, calendar):
         rows = [r for r in first if r.report == report]
         assert sum(r.gmv for r in rows) == sum(r.gmv_raw for r in stored.collect())
         assert read_table(spark, scratch, f"dashboard_{report}").count() == len(rows)
+
+
+def test_cancel_risk_without_two_outcomes(spark):
+    rows = fact(spark, ("1", "a", "2026-01-05 07:00:00", "cash", "iOS"), ("2", "a", "2026-01-05 08:00:00", "cash", "iOS")).selectExpr("*", "'Bike' service_name")
+    assert {r.cancel_probability for r in analytics.cancel_risk_model(rows).collect()} == {0.0}
+    assert analytics.cancel_risk_model(rows.limit(0)).count() == 0
