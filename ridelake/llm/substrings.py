@@ -15,7 +15,8 @@ their own suffixes:
    suffixes, cut at ``length`` bytes, are sorted; of equal ones the first stands.
 3. Each text drops the bytes found in either step.
 
-Strings are compared by pairs of 64-bit hashes. What moves between tasks are
+Strings are compared by pairs of 64-bit hashes: phrases by those of trigger and
+phrase, suffixes by two independent ones. What moves between tasks are
 packed arrays, and a stretch repeated within a task is settled there, so a
 passage found in very many documents reaches a bucket once per task.
 """
@@ -37,7 +38,8 @@ _TRIGGER = 32
 _PHRASE = [np.uint64, np.uint64, np.int64, np.int32, np.uint8]
 #: Stretches of one document from a position on, and how many.
 _RANGE = [np.int64, np.int32, np.uint8]
-_SUFFIX = [np.uint64, np.int64, np.int32]
+#: Suffix: two independent hashes, document and start.
+_SUFFIX = [np.uint64, np.uint64, np.int64, np.int32]
 
 
 def _later(keys: list[np.ndarray], doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -134,7 +136,7 @@ def _suffixes(length: int, buckets: int) -> Callable:
         doc, start, n = unpack(ranges["open"], _RANGE)
         order = np.argsort(doc, kind="stable")
         doc, start, n = doc[order], start[order], n[order].astype(np.int64)
-        found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        found = [(np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
         if len(doc) and texts_.num_rows:
             low, high = _places(texts_, doc)
             ids = texts_["id"].to_numpy()
@@ -147,9 +149,9 @@ def _suffixes(length: int, buckets: int) -> Callable:
                 entry = runs(counts) + low[rows][text]
                 text, at = np.repeat(text, n[entry]), np.repeat(start[entry], n[entry]) + runs(n[entry])
                 begin = texts.bounds[text] + at
-                found.append((texts.hashes(begin, begin + length), ids[rows][text], at))
-        suffix, doc, at = (np.concatenate(x) for x in zip(*found, strict=True))
-        packed = deal(suffix, buckets, [suffix, doc, at], _SUFFIX)
+                found.append((texts.hashes(begin, begin + length), texts.hashes(begin, begin + length, other=True), ids[rows][text], at))
+        suffix, other, doc, at = (np.concatenate(x) for x in zip(*found, strict=True))
+        packed = deal(suffix, buckets, [suffix, other, doc, at], _SUFFIX)
         return pa.table({"bucket": pa.array([*packed], pa.int32()), "suffixes": pa.array([*packed.values()], pa.binary())})
 
     return expand
@@ -157,8 +159,8 @@ def _suffixes(length: int, buckets: int) -> Callable:
 
 def _match_suffixes(shards: int) -> Callable:
     def match(table: pa.Table) -> pa.Table:
-        suffix, doc, start = unpack(table["suffixes"], _SUFFIX)
-        order, later = _later([suffix], doc, start)
+        suffix, other, doc, start = unpack(table["suffixes"], _SUFFIX)
+        order, later = _later([suffix, other], doc, start)
         repeats = order[later]
         gone = deal(doc[repeats], shards, [doc[repeats], start[repeats], np.ones(len(repeats))], _RANGE)
         return pa.table({"shard": pa.array([*gone], pa.int32()), "gone": pa.array([*gone.values()], pa.binary())})

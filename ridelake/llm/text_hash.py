@@ -22,6 +22,8 @@ _BYTES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64
 #: The same with A-Z read as a-z.
 _LOWERED = _BYTES.copy()
 _LOWERED[65:91] = _BYTES[97:123]
+#: Numbers for a second hash that is independent of the first.
+_OTHERS = np.random.default_rng(20240301).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
 
@@ -69,16 +71,27 @@ class Texts:
     def __len__(self) -> int:
         return len(self.bounds) - 1
 
-    @cached_property
-    def prefix(self) -> np.ndarray:
+    def _sums(self, values: np.ndarray) -> np.ndarray:
         up, _ = _power(len(self.data) + 1)
         out = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum((_LOWERED if self.lower else _BYTES)[self.data] * up[:-1], out=out[1:])
+        np.cumsum(values[self.data] * up[:-1], out=out[1:])
         return out
 
-    def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """The hash of each stretch of bytes from starts[i] to ends[i]."""
-        return mix((self.prefix[ends] - self.prefix[starts]) * _power(len(self.data) + 1)[1][starts])
+    @cached_property
+    def prefix(self) -> np.ndarray:
+        return self._sums(_LOWERED if self.lower else _BYTES)
+
+    @cached_property
+    def other_prefix(self) -> np.ndarray:
+        return self._sums(_OTHERS)
+
+    def hashes(self, starts: np.ndarray, ends: np.ndarray, other: bool = False) -> np.ndarray:
+        """The hash of each stretch of bytes from starts[i] to ends[i].
+
+        ``other`` asks for a second, independent hash, which tells A-Z from a-z.
+        """
+        prefix = self.other_prefix if other else self.prefix
+        return mix((prefix[ends] - prefix[starts]) * _power(len(self.data) + 1)[1][starts])
 
     @cached_property
     def words(self) -> tuple[np.ndarray, np.ndarray]:
