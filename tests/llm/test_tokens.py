@@ -16,7 +16,7 @@ from ridelake.llm.licences import NOTICES, find_licences
 from ridelake.llm.packing import best_two_fit, pack_documents
 from ridelake.llm.pseudonyms import permute, pseudonymise, pseudonymise_documents
 from ridelake.llm.segmentation import decode_pieces, sample_segmentations
-from ridelake.llm.vectors import near_vectors
+from ridelake.llm.vectors import Index, near_vectors, traverse
 
 
 @pytest.fixture(scope="module")
@@ -199,6 +199,34 @@ def test_vectors(spark):
     assert all(found[r[0]] == (0, r[0]) for r in odd)
 
 
+def test_vectors_of_several_lengths(spark):
+    rng = np.random.default_rng(8)
+    rows = []
+    for size, count in ((8, 60), (5, 30), (3, 12), (1, 4)):
+        vectors = rng.normal(size=(count, size))
+        vectors[count // 2 :] = vectors[: count - count // 2] * 3 + 0.02 * rng.normal(size=(count - count // 2, size))
+        rows += [(len(rows) + i, [float(x) for x in v], i % 2 if size > 1 else 0) for i, v in enumerate(vectors)]
+    found = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), Index(recall=1.0)).collect()
+
+    def cosine(a, b):
+        return np.dot(a, b) / np.linalg.norm(a) / np.linalg.norm(b)
+
+    linked = {i: {j for j, w, other in rows if i != j and label == other and len(v) == len(w) and cosine(v, w) >= 0.93} for i, v, label in rows}
+    lowest = {i: i for i in linked}
+    for _ in rows:
+        lowest = {i: min([lowest[i], *(lowest[j] for j in linked[i])]) for i in linked}
+    assert sum(map(len, linked.values())) > 60
+    assert {(r.vec_id, r.n_links, r.component_id, r.kept) for r in found} == {(i, len(linked[i]), lowest[i], lowest[i] == i) for i in linked}
+
+
+def test_traversal_visits_the_nearest_cells_in_order():
+    rng = np.random.default_rng(3)
+    first, second = rng.random((20, 6)), rng.random((20, 9))
+    rows, columns = traverse(first, second, 99)
+    distance = np.take_along_axis(first, rows, 1) + np.take_along_axis(second, columns, 1)
+    assert np.array_equal(distance, np.sort((first[:, :, None] + second[:, None]).reshape(20, -1), axis=1))
+
+
 def test_pipeline(spark, small):
     packed = corpus_pipeline.run(spark, small)
     assert packed.columns[:2] == ["doc_id", "piece"]
