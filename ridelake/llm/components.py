@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.llm.scratch import Scratch
@@ -12,19 +12,17 @@ from ridelake.llm.scratch import Scratch
 def _toward_smallest(links: DataFrame) -> DataFrame:
     """One pass of the two star operations; ``links`` has from_id > to_id.
 
-    First every vertex hands its larger neighbours to its smallest neighbour,
-    then its smaller ones, so each vertex gets closer to the smallest id of its
-    component. Smallest neighbours are found by a partial aggregation, so a
-    vertex with very many links is no single task's work.
+    First every link is led on to the smallest neighbour of its lower end, then
+    the lower ends of each vertex are linked with the smallest of them, so each
+    vertex gets closer to the smallest id of its component. Smallest neighbours
+    are sought among the lower ends alone: operators pass on one link a vertex and
+    task, so these are few even where a vertex has very many links from above.
     """
-    both = links.unionByName(links.select(F.col("to_id").alias("from_id"), F.col("from_id").alias("to_id")))
-    lowest = both.groupBy("from_id").agg(F.min("to_id").alias("lowest"))
-    lowest = lowest.select("from_id", F.least("from_id", "lowest").alias("lowest"))
-    larger = both.where("to_id > from_id").join(lowest, "from_id")
-    larger = larger.select(F.col("to_id").alias("from_id"), F.col("lowest").alias("to_id")).distinct()
-    lowest = larger.groupBy("from_id").agg(F.min("to_id").alias("lowest"))
-    smaller = larger.join(lowest, "from_id").where("to_id > lowest").select(F.col("to_id").alias("from_id"), F.col("lowest").alias("to_id"))
-    return smaller.unionByName(lowest.select("from_id", F.col("lowest").alias("to_id"))).distinct()
+    lowest = links.groupBy(F.col("from_id").alias("end")).agg(F.min("to_id").alias("lowest"))
+    led = links.join(lowest, F.col("to_id") == F.col("end"), "left").select("from_id", F.coalesce("lowest", "to_id").alias("to_id"))
+    led = led.withColumn("lowest", F.min("to_id").over(Window.partitionBy("from_id")))
+    ends = led.select(F.explode(F.array("from_id", "to_id")).alias("from_id"), F.col("lowest").alias("to_id"))
+    return ends.where("from_id > to_id").distinct()
 
 
 def connected_components(links: DataFrame, a: str, b: str, scratch: Scratch, name: str = "components") -> DataFrame:

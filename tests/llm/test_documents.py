@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import random
 import re
 
+from ridelake.llm.components import connected_components
 from ridelake.llm.lines import remove_repeated_runs
 from ridelake.llm.minhash import Similarity, near_duplicates
 from ridelake.llm.quality import keep_good_documents, measure_quality
+from ridelake.llm.scratch import Scratch
 from ridelake.llm.substrings import remove_repeated_strings
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -89,6 +92,18 @@ def test_near_duplicates(docs, texts):
         assert len({g for _, g in want.values()}) < len(want) - 5
 
 
+def test_connected_components(spark):
+    rng = random.Random(6)
+    links = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(200, 260)] + [(rng.randrange(300, 400), rng.randrange(300, 400)) for _ in range(70)]
+    lowest = {i: i for link in links for i in link}
+    for _ in lowest:
+        for a, b in links:
+            lowest[a] = lowest[b] = min(lowest[a], lowest[b])
+    rows = spark.createDataFrame([*links, *links[:5], (5, None)], "a long, b long")
+    found = connected_components(rows, "a", "b", Scratch(spark, "test")).collect()
+    assert sorted(map(tuple, found)) == sorted((i, c) for i, c in lowest.items() if i != c)
+
+
 def test_groups_larger_than_a_block(spark):
     base = [f"w{i}" for i in range(60)]
     rows = [(i, " ".join([*base[:i], f"own{i}", *base[i + 1 :]])) for i in range(60)]
