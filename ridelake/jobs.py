@@ -452,9 +452,13 @@ def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly requests per service forecast from the raw orders of every city."""
+    """Hourly requests per service forecast from the raw orders of every city.
+
+    The history ends with the newest export; a day is added as export times are in UTC.
+    """
     orders = models.with_parsed_times(raw_orders(spark, folder))
-    return analytics.demand_forecast(orders)
+    newest = _lines(spark, folder).agg(F.date_add(F.max("exported_at"), 1)).first()[0]
+    return analytics.demand_forecast(orders, until=newest)
 
 
 def cancel_risk_model(spark: SparkSession, folder: str) -> DataFrame:

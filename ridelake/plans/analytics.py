@@ -7,6 +7,8 @@ handful of global thresholds (three quartiles per measure).
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -130,17 +132,25 @@ def hourly_requests(orders: DataFrame) -> DataFrame:
     )
 
 
-def demand_forecast(orders: DataFrame, horizon_days: int = 7, half_life_weeks: float = 4.0) -> DataFrame:
+def demand_forecast(
+    orders: DataFrame, horizon_days: int = 7, half_life_weeks: float = 4.0, until: date | None = None, history_weeks: int = 104
+) -> DataFrame:
     """Requests per hour and service for the ``horizon_days`` after the history.
 
     Seasonal-average model: the forecast for a future hour is the weighted mean
     of the requests in the same weekday and hour over the whole history (hours
     without requests count as 0). A week's weight halves every
-    ``half_life_weeks`` weeks of age.
+    ``half_life_weeks`` weeks of age, and weeks older than ``history_weeks`` have none.
+    Requests after ``until`` are taken for mistyped dates and left out.
     """
-    hourly = hourly_requests(orders)
+    day = F.to_date("created_at")
+    if until is not None:
+        orders = orders.where(day <= F.lit(until))
     # the last day of the history is one scalar, read once
-    end = hourly.agg(F.max("date")).first()[0]
+    end = orders.agg(F.max(day)).first()[0]
+    if end is not None:
+        orders = orders.where(day > F.date_sub(F.lit(end), 7 * history_weeks))
+    hourly = hourly_requests(orders)
     if end is None:  # no history: an empty forecast with the same columns
         return hourly.where(F.lit(False)).select(
             F.col("date").alias("forecast_date"), F.col("hour").cast("int"), "service_name",

@@ -8,7 +8,7 @@ every task, so their cost does not grow with the size of the largest group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.plans.kpis import is_done
@@ -75,10 +75,12 @@ def approx_top_pickup_addresses(raw_orders: DataFrame, min_share: float = 0.01)
 
 
 def sampled_orders(fact: DataFrame, fraction: float = 0.01, seed: int = 20260101) -> DataFrame:
-    """A repeatable sample: each order is kept with probability ``fraction``.
+    """A repeatable sample: each row is kept with probability ``fraction``.
 
-    A seeded hash of the order decides, so the sample doesn't depend on how the
-    rows are partitioned.
+    A seeded hash of the whole row decides, so the sample doesn't depend on how
+    the rows are partitioned. Equal rows are numbered and decided one by one.
     """
-    chosen = F.pmod(F.xxhash64(F.lit(seed), "order_id"), F.lit(1_000_000)) < fraction * 1_000_000
-    return fact.where(chosen).select("order_id", "service_name", "status", "gmv_raw")
+    rows = fact.withColumn("_row", F.xxhash64(*fact.columns))
+    rows = rows.withColumn("_copy", F.row_number().over(Window.partitionBy("order_id", "_row").orderBy("_row")))
+    chosen = F.pmod(F.xxhash64(F.lit(seed), "_row", "_copy"), F.lit(1_000_000)) < fraction * 1_000_000
+    return rows.where(chosen).select("order_id", "service_name", "status", "gmv_raw")

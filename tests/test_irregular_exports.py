@@ -3,6 +3,7 @@ made up for the tests."""
 
 from __future__ import annotations
 
+import datetime
 import os
 from decimal import Decimal
 
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridelake.functions import compact_amount, fold_city, parse_export_time
-from ridelake.plans import approx, ingest, loads, reports
+from ridelake.plans import analytics, approx, ingest, loads, reports
 from ridelake.sources import read_table, scan_csv_folder
 from ridelake.specs import ATTRIBUTES, ORDERS
 
@@ -114,3 +115,18 @@ def test_sample_does_not_depend_on_partitions(spark):
     few, many = (approx.sampled_orders(fact.repartition(n), 0.05).select("order_id") for n in (2, 9))
     assert sorted(few.collect()) == sorted(many.collect())
     assert 150 < few.count() < 350
+
+
+def test_equal_rows_are_sampled_one_by_one(spark):
+    fact = spark.range(4000).selectExpr("'7' order_id", "'Bike' service_name", "'COMPLETED' status", "1 gmv_raw")
+    assert 280 < approx.sampled_orders(fact, 0.1).count() < 520
+
+
+def test_mistyped_years_do_not_move_the_forecast(spark):
+    orders = spark.range(50).selectExpr("cast(id as string) order_id", "'Bike' service_name", "timestamp'2026-01-05 07:00:00' + make_interval(0, 0, 0, cast(id % 14 as int)) created_at")
+    odd = spark.sql("SELECT 'x' order_id, 'Bike' service_name, explode(array(timestamp'2926-01-05 07:00:00', timestamp'1026-01-05 07:00:00')) created_at")
+    until = datetime.date(2026, 1, 20)
+    found = [sorted(analytics.demand_forecast(rows, until=until, history_weeks=2).collect()) for rows in (orders, orders.union(odd))]
+    assert found[0][0].forecast_date == datetime.date(2026, 1, 19)
+    assert len(found[0]) == 7 * 24 and sum(r.forecast_requests for r in found[0]) > 20
+    assert len(found[1]) == len(found[0]) and found[1][-1].forecast_date == found[0][-1].forecast_date
