@@ -15,8 +15,8 @@ their own suffixes:
    suffixes, cut at ``length`` bytes, are sorted; of equal ones the first stands.
 3. Each text drops the bytes found in either step.
 
-Strings are compared by pairs of 64-bit hashes: phrases by those of trigger and
-phrase, suffixes by two independent ones. What moves between tasks are
+Strings are compared by pairs of hashes: phrases by those of trigger and phrase,
+suffixes by two independent ones of 64 and 32 bits. What moves between tasks are
 packed arrays, and a stretch repeated within a task is settled there, so a
 passage found in very many documents reaches a bucket once per task.
 """
@@ -39,7 +39,7 @@ _PHRASE = [np.uint64, np.uint64, np.int64, np.int32, np.uint8]
 #: Stretches of one document from a position on, and how many.
 _RANGE = [np.int64, np.int32, np.uint8]
 #: Suffix: two independent hashes, document and start.
-_SUFFIX = [np.uint64, np.uint64, np.int64, np.int32]
+_SUFFIX = [np.uint64, np.uint32, np.int64, np.int32]
 
 
 def _later(keys: list[np.ndarray], doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -149,7 +149,7 @@ def _suffixes(length: int, buckets: int) -> Callable:
                 entry = runs(counts) + low[rows][text]
                 text, at = np.repeat(text, n[entry]), np.repeat(start[entry], n[entry]) + runs(n[entry])
                 begin = texts.bounds[text] + at
-                found.append((texts.hashes(begin, begin + length), texts.hashes(begin, begin + length, other=True), ids[rows][text], at))
+                found.append((texts.hashes(begin, begin + length), texts.hashes(begin, begin + length, other=True) >> np.uint64(32), ids[rows][text], at))
         suffix, other, doc, at = (np.concatenate(x) for x in zip(*found, strict=True))
         packed = deal(suffix, buckets, [suffix, other, doc, at], _SUFFIX)
         return pa.table({"bucket": pa.array([*packed], pa.int32()), "suffixes": pa.array([*packed.values()], pa.binary())})
