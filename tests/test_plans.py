@@ -6,8 +6,11 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 import ridelake.jobs as jobs
+from ridelake.functions import clean_text
+from ridelake.plans import loads
 
 
 def _plan(df) -> str:
@@ -42,3 +45,17 @@ def test_region_filter_below_join(spark, folder):
     plan = jobs.order_fact(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
     join_at = plan.index("Join LeftOuter")
     assert "đà nẵng" in plan[join_at:]
+
+
+def test_delivery_in_one_split_is_cleaned_by_several_tasks(spark):
+    lines = spark.range(1000).coalesce(1)
+    dealt = loads._dealt(lines)
+    assert dealt.select(F.spark_partition_id()).distinct().count() == spark.sparkContext.defaultParallelism
+    assert dealt.count() == 1000
+
+
+def test_value_that_lost_its_zero_is_trimmed_again(spark):
+    # made-up cells
+    cells = {" 7 .0": "7", "nan.0": "", " nan ": "", "　a b　": "a b", "x.0.0": "x.0", " ": "", ".0": ""}
+    rows = spark.createDataFrame([(c,) for c in cells], "c string").select("c", clean_text("c"), clean_text(F.col("c"))).collect()
+    assert {r[0]: r[1] for r in rows} == {r[0]: r[2] for r in rows} == cells
