@@ -91,6 +91,15 @@ def test_late_delivery_moves_an_order_to_another_date(spark, scratch):
     assert [(str(r.order_date), r.total_requests) for r in found.collect()] == [("2026-01-04", 1)]
 
 
+def test_touched_dates_come_from_the_lines_alone(spark):
+    """Made-up lines: order 1 moved to another date, order 2 has a new attribute line, order 3 neither."""
+    dates = {"1": "2026-01-04 07:00:00", "2.0": "2026-01-05 07:00:00", "3": "2026-01-06 07:00:00"}
+    known = lines(spark, ORDERS, "a.csv", [{"order_id": k, "create_time": v} for k, v in dates.items()])
+    new = lines(spark, ORDERS, "b.csv", [{"order_id": "1", "create_time": "soon"}])
+    found = loads.touched_dates(new, known.unionByName(new), lines(spark, ATTRIBUTES, "x.csv", [{"order_id": " 2 "}]))
+    assert set(found) == {None, datetime.date(2026, 1, 4), datetime.date(2026, 1, 5)}
+
+
 def test_rare_values(spark):
     row = spark.range(1).select(
         compact_amount(F.lit(Decimal("1249999.9999"))).alias("below"),
