@@ -26,7 +26,7 @@ orders_cleaned_text AS (
     CASE
       WHEN COLUMNS('^(total_fee_display|total_pay_display)$') IS NULL
         OR COLUMNS('^(total_fee_display|total_pay_display)$') IN ('NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', '<NA>', '#N/A') THEN CAST(0 AS DECIMAL(38, 9))
-      ELSE coalesce(TRY_CAST(replace(regexp_replace(COLUMNS('^(total_fee_display|total_pay_display)$'), '^[\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), ',', '') AS DECIMAL(38, 9)), CAST(0 AS DECIMAL(38, 9)))
+      ELSE coalesce(TRY_CAST(replace(regexp_replace(replace(COLUMNS('^(total_fee_display|total_pay_display)$'), ',', ''), '^[\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), ',', '') AS DECIMAL(38, 9)), CAST(0 AS DECIMAL(38, 9)))
     END
   FROM orders_first
 ),
@@ -47,7 +47,7 @@ attributes_cleaned_text AS (
     CASE
       WHEN COLUMNS('^(discount|tip_amount)$') IS NULL
         OR COLUMNS('^(discount|tip_amount)$') IN ('NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', '<NA>', '#N/A') THEN CAST(0 AS DECIMAL(38, 9))
-      ELSE coalesce(TRY_CAST(replace(regexp_replace(COLUMNS('^(discount|tip_amount)$'), '^[\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), ',', '') AS DECIMAL(38, 9)), CAST(0 AS DECIMAL(38, 9)))
+      ELSE coalesce(TRY_CAST(replace(regexp_replace(replace(COLUMNS('^(discount|tip_amount)$'), ',', ''), '^[\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), ',', '') AS DECIMAL(38, 9)), CAST(0 AS DECIMAL(38, 9)))
     END
   FROM attributes_first
 ),
