@@ -1,7 +1,7 @@
 """Sources and sinks: CSV export folders, landed export tables, Parquet
 tables with atomic replacement, views and JSON Lines."""
 
-from ridelake.sources.csv_folder import csv_files, header_table, normalize_header, scan_csv_folder
+from ridelake.sources.csv_folder import csv_files, header_table, normalize_header, scan_csv_files, scan_csv_folder
 from ridelake.sources.exports import order_attributes, read_export, ride_orders, shifts
 from ridelake.sources.tables import (
     create_table_view,
@@ -29,6 +29,7 @@ __all__ = [
     "read_table",
     "register_table",
     "ride_orders",
+    "scan_csv_files",
     "scan_csv_folder",
     "shifts",
     "table_exists",

@@ -139,3 +139,24 @@ def test_mistyped_years_do_not_move_the_forecast(spark):
     assert found[0][0].forecast_date == datetime.date(2026, 1, 19)
     assert len(found[0]) == 7 * 24 and sum(r.forecast_requests for r in found[0]) > 20
     assert len(found[1]) == len(found[0]) and found[1][-1].forecast_date == found[0][-1].forecast_date
+
+
+def test_only_files_with_values_over_several_lines_are_read_whole(spark, scratch):
+    """Made-up files: the plain one is split between tasks, the others keep their records."""
+    lines = [f"{i},v{i}" for i in range(4000)]
+    texts = {"plain.csv": "\n".join(["a,b", *lines]), "quoted.csv": 'a,b\n1,"x\ny"\n2,z\n', "returns.csv": "a,b\r\n1,x\r\n2,z\r\n", "blank.csv": "a,b\n \t\n2,z\n"}
+    for name, text in texts.items():
+        with open(os.path.join(scratch, name), "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        scanned = scan_csv_folder(spark, scratch)
+        rows = scanned.select("source_file", "source_row", "a", "b", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    plain = sorted((r.source_row, r.a, r.b) for r in rows if r.source_file == "plain.csv")
+    assert plain == [(i + 1, str(i), f"v{i}") for i in range(4000)]
+    assert len({r.task for r in rows if r.source_file == "plain.csv"}) > 1
+    others = {name: sorted((r.source_row, r.a, r.b) for r in rows if r.source_file == name) for name in texts if name != "plain.csv"}
+    assert others == {"quoted.csv": [(1, "1", "x\ny"), (2, "2", "z")], "returns.csv": [(1, "1", "x"), (2, "2", "z")], "blank.csv": [(1, " \t", None), (2, "2", "z")]}
