@@ -8,14 +8,16 @@ import textwrap
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from ridelake.llm.chats import format_chats
 from ridelake.llm.licences import NOTICES, find_licences
-from ridelake.llm.packing import best_two_fit, pack_documents
+from ridelake.llm.packing import WordTokens, best_two_fit, pack_documents
 from ridelake.llm.pseudonyms import permute, pseudonymise, pseudonymise_documents
 from ridelake.llm.segmentation import decode_pieces, sample_segmentations
+from ridelake.llm.text_hash import batches
 from ridelake.llm.vectors import Index, near_vectors, traverse
 
 
@@ -43,6 +45,23 @@ def test_packing(docs, texts, tokenizers_dir):
     assert len(places) <= math.ceil(sum(r.length for r in rows) / 256) + 1
 
 
+def test_few_words_are_encoded_at_a_time(tokenizers_dir):
+    """The encodings of all new words of a batch would fill the memory of a task."""
+    tokens = WordTokens(f"{tokenizers_dir}/word_bpe_49k.json")
+    words, sizes, encoder = [f"w{i}" for i in range(12_000)], [], tokens.tokenizer
+
+    class Counted:
+        def encode_batch_fast(self, some, **options):
+            sizes.append(len(some))
+            return encoder.encode_batch_fast(some, **options)
+
+    tokens.tokenizer = Counted()
+    (texts,) = batches(pa.array([" ".join(words)]), lower=True)
+    ids, _ = tokens.encode(texts, 1)
+    assert sum(sizes) == 12_000 and max(sizes) <= 5_000
+    assert ids.tolist() == [*encoder.encode(" ".join(words), add_special_tokens=False).ids, 1]
+
+
 def test_packing_texts_with_added_tokens(spark, tokenizers_dir):
     """Made-up texts that quote the tokenizer's own marks."""
     from tokenizers import Tokenizer
